@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import analytics, conformed, governed, quality, scans, star
+from . import analytics, conformed, governed, publishing, quality, scans, star
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -66,4 +66,7 @@ JOBS: dict[str, Job] = {
     "governed_views": governed.governed_views,
     "governed_export": governed.governed_export,
     "csv_landing_sink": scans.csv_landing_sink,
+    "export_tables": publishing.export_tables,
+    "register_external_table": publishing.register_external_table,
+    "serving_views": publishing.serving_views,
 }
