@@ -45,7 +45,7 @@ def parse_instant(value: str | dt.datetime | dt.date) -> dt.datetime:
     elif isinstance(value, dt.date):
         result = dt.datetime.combine(value, dt.time(0))
     else:
-        text = value.strip().replace("T", " ")
+        text = value.strip()
         if text.endswith(" UTC"):
             text = text[:-4]
         if text.endswith("Z"):
