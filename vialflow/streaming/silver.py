@@ -21,8 +21,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.conform import (conform_first_arrivals, conform_types,
-                                 expectation_metrics, first_per_key)
+from ..operators.conform import (align_columns, conform_first_arrivals,
+                                 conform_types, expectation_metrics,
+                                 first_per_key)
 from ..plans.entities import INGESTED_TS, SOURCE_FILE, EntitySpec
 from .bronze import BronzeLocations, bronze_schema
 
@@ -46,7 +47,8 @@ def conform_batch(spark: SparkSession, batch: DataFrame, batch_id: int, spec: En
                   locations: SilverLocations) -> None:
     """Conform one micro-batch of bronze rows (see module docstring)."""
     keys = list(spec.keys)
-    rows = batch.select(*spec.column_names, INGESTED_TS, SOURCE_FILE)
+    # A column the landed files have not carried yet reads as NULL.
+    rows = align_columns(batch, spec.column_names + [INGESTED_TS, SOURCE_FILE])
     first = first_per_key(rows, keys, [INGESTED_TS, SOURCE_FILE])
     if _path_has_data(spark, locations.seen_keys):
         earlier = (spark.read.parquet(locations.seen_keys)
