@@ -53,6 +53,20 @@ def count_rows(spark: SparkSession, paths: Mapping[str, str],
     return reduce(DataFrame.unionByName, parts)
 
 
+def write_tables(targets: Mapping[str, tuple[DataFrame, str]], max_parallel: int = 4) -> None:
+    """Overwrite each ``path`` with its DataFrame. The writes are independent
+    Spark jobs submitted from a few driver threads, so small tables do not
+    leave the cluster idle while a large one runs."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    def write(item):
+        df, path = item
+        df.write.mode("overwrite").parquet(path)
+
+    with ThreadPoolExecutor(max_workers=max_parallel) as pool:
+        list(pool.map(write, targets.values()))
+
+
 def export_tables(spark: SparkSession, tables: Mapping[str, DataFrame], root: str) -> DataFrame:
     """Write each table to ``<root>/<table>``, replacing earlier data and
     schema, and return row counts read back from the copies.
@@ -63,11 +77,8 @@ def export_tables(spark: SparkSession, tables: Mapping[str, DataFrame], root: st
     if not root:
         return spark.createDataFrame([], COUNT_SCHEMA)
     check_target(root, tables)
-    paths = {}
-    for name, df in tables.items():
-        path = f"{root.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        paths[name] = path
+    paths = {name: f"{root.rstrip('/')}/{name}" for name in tables}
+    write_tables({name: (df, paths[name]) for name, df in tables.items()})
     return count_rows(spark, paths)
 
 

@@ -27,8 +27,9 @@ from pyspark.sql.types import (BooleanType, LongType, StringType, StructField,
                                StructType)
 
 from ..operators import governance, quality
-from ..streaming.bronze import BronzeLocations, ingest_landing, read_bronze
-from ..streaming.silver import SilverLocations, conform_stream, read_silver
+from ..streaming.bronze import (BronzeLocations, await_queries, read_bronze,
+                               start_ingest)
+from ..streaming.silver import SilverLocations, read_silver, start_conform
 from . import publish
 from .entities import ENTITIES, EntitySpec
 from .gold import GOLD_TABLES
@@ -70,17 +71,19 @@ class Warehouse:
 
 def run_streams(spark: SparkSession, landing_root: str, warehouse: Warehouse,
                 register: bool = True) -> None:
-    """Bronze then silver streams of every entity, each until caught up."""
+    """Bronze then silver streams of every entity, each until caught up. The
+    seven streams of a layer are independent and run concurrently."""
+    await_queries([start_ingest(spark, spec, landing_root, warehouse.bronze(spec))
+                   for spec in ENTITIES])
+    await_queries([start_conform(spark, spec, warehouse.bronze(spec), warehouse.silver(spec))
+                   for spec in ENTITIES])
+    if not register:
+        return
     for spec in ENTITIES:
-        ingest_landing(spark, spec, landing_root, warehouse.bronze(spec))
-        if register:
-            publish.register_table(spark, spec.bronze_table, warehouse.bronze(spec).table,
-                                   f"Raw {spec.description.lower()}", {"quality": "bronze"})
-    for spec in ENTITIES:
-        conform_stream(spark, spec, warehouse.bronze(spec), warehouse.silver(spec))
-        if register:
-            publish.register_table(spark, spec.silver_table, warehouse.silver(spec).table,
-                                   f"Conformed {spec.description.lower()}", {"quality": "silver"})
+        publish.register_table(spark, spec.bronze_table, warehouse.bronze(spec).table,
+                               f"Raw {spec.description.lower()}", {"quality": "bronze"})
+        publish.register_table(spark, spec.silver_table, warehouse.silver(spec).table,
+                               f"Conformed {spec.description.lower()}", {"quality": "silver"})
 
 
 def stored_layers(spark: SparkSession, warehouse: Warehouse) -> Layers:
@@ -90,13 +93,14 @@ def stored_layers(spark: SparkSession, warehouse: Warehouse) -> Layers:
 
 
 def build_gold(spark: SparkSession, warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Rebuild and store the eleven gold tables; returns them as stored."""
+    """Rebuild and store the eleven gold tables (written concurrently, each
+    its own Spark job); returns them as stored."""
     layers = stored_layers(spark, warehouse)
-    stored = {}
+    plans = {name: layers.gold_table(name) for name in GOLD_TABLES}
+    publish.write_tables({name: (df, warehouse.gold(name)) for name, df in plans.items()})
     for name in GOLD_TABLES:
-        stored[name] = publish.materialize(spark, layers.gold_table(name), name,
-                                           warehouse.gold(name), f"Gold table {name}")
-    return stored
+        publish.register_table(spark, name, warehouse.gold(name), f"Gold table {name}")
+    return {name: spark.table(name) for name in GOLD_TABLES}
 
 
 def check_tables(spark: SparkSession, warehouse: Warehouse,

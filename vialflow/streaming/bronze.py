@@ -135,10 +135,10 @@ def ingest_batch(spark: SparkSession, files: DataFrame, batch_id: int, spec: Ent
     rows.write.mode("overwrite").parquet(f"{locations.table.rstrip('/')}/batch={batch_id}")
 
 
-def ingest_landing(spark: SparkSession, spec: EntitySpec, landing_root: str,
-                   locations: BronzeLocations, max_files_per_trigger: int | None = None) -> None:
-    """Run the bronze stream of ``spec`` until every file present has been
-    ingested (available-now trigger), then stop. Safe to call repeatedly."""
+def start_ingest(spark: SparkSession, spec: EntitySpec, landing_root: str,
+                 locations: BronzeLocations, max_files_per_trigger: int | None = None):
+    """Start the bronze stream of ``spec`` with an available-now trigger: it
+    ingests every file present and then stops. Returns the running query."""
     landing_root = _qualified(spark, landing_root)
     reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
               .option("recursiveFileLookup", "true"))
@@ -153,9 +153,30 @@ def ingest_landing(spark: SparkSession, spec: EntitySpec, landing_root: str,
              .trigger(availableNow=True)
              .queryName(f"bronze_{spec.name}")
              .start())
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(f"bronze stream of {spec.name} failed: {query.exception()}")
+    return query
+
+
+def await_queries(queries) -> None:
+    """Wait for every query to finish; raise if any of them failed."""
+    failures = []
+    for query in queries:
+        try:
+            query.awaitTermination()
+        except Exception as exc:
+            failures.append(f"{query.name}: {exc}")
+            continue
+        if query.exception() is not None:
+            failures.append(f"{query.name}: {query.exception()}")
+    if failures:
+        raise RuntimeError("stream(s) failed: " + "; ".join(failures))
+
+
+def ingest_landing(spark: SparkSession, spec: EntitySpec, landing_root: str,
+                   locations: BronzeLocations, max_files_per_trigger: int | None = None) -> None:
+    """Run the bronze stream of ``spec`` until every file present has been
+    ingested, then stop. Safe to call repeatedly: files already ingested are
+    skipped by the checkpoint."""
+    await_queries([start_ingest(spark, spec, landing_root, locations, max_files_per_trigger)])
 
 
 def read_bronze(spark: SparkSession, spec: EntitySpec, locations: BronzeLocations) -> DataFrame:

@@ -25,7 +25,7 @@ from ..operators.conform import (align_columns, conform_first_arrivals,
                                  conform_types, expectation_metrics,
                                  first_per_key)
 from ..plans.entities import INGESTED_TS, SOURCE_FILE, EntitySpec
-from .bronze import BronzeLocations, bronze_schema
+from .bronze import BronzeLocations, await_queries, bronze_schema
 
 
 @dataclass
@@ -73,9 +73,10 @@ def conform_batch(spark: SparkSession, batch: DataFrame, batch_id: int, spec: En
         first.unpersist()
 
 
-def conform_stream(spark: SparkSession, spec: EntitySpec, bronze: BronzeLocations,
-                   locations: SilverLocations, max_files_per_trigger: int | None = None) -> None:
-    """Run the silver stream of ``spec`` over everything now in bronze."""
+def start_conform(spark: SparkSession, spec: EntitySpec, bronze: BronzeLocations,
+                  locations: SilverLocations, max_files_per_trigger: int | None = None):
+    """Start the silver stream of ``spec`` over everything now in bronze
+    (available-now trigger). Returns the running query."""
     reader = (spark.readStream.schema(bronze_schema(spark, spec, bronze))
               .option("mergeSchema", "true"))
     if max_files_per_trigger:
@@ -88,9 +89,13 @@ def conform_stream(spark: SparkSession, spec: EntitySpec, bronze: BronzeLocation
              .trigger(availableNow=True)
              .queryName(f"silver_{spec.name}")
              .start())
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(f"silver stream of {spec.name} failed: {query.exception()}")
+    return query
+
+
+def conform_stream(spark: SparkSession, spec: EntitySpec, bronze: BronzeLocations,
+                   locations: SilverLocations, max_files_per_trigger: int | None = None) -> None:
+    """Run the silver stream of ``spec`` until it has caught up with bronze."""
+    await_queries([start_conform(spark, spec, bronze, locations, max_files_per_trigger)])
 
 
 def read_silver(spark: SparkSession, locations: SilverLocations, columns: list[str]) -> DataFrame:
