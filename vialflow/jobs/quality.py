@@ -10,18 +10,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import quality
 from ..plans.model import Layers
-from ..session import scratch_path
+from ..session import checkpoint_root, scratch_path
 
 FRESH_SOURCES = {"bronze_shipments": "shipments",
                  "bronze_adverse_events": "adverse_events",
                  "bronze_inventory_snapshots": "inventory_snapshots"}
 
 
-def check_inputs(layers: Layers) -> dict[str, DataFrame]:
-    """The gold and bronze tables the suite reads, by name."""
+def check_inputs(layers: Layers, stored: bool = False) -> dict[str, DataFrame]:
+    """The gold and bronze tables the suite reads, by name.
+
+    With ``stored`` each gold table is built once and checkpointed to the
+    shared checkpoint folder before the checks read it; without, every check
+    re-plans the table from the landing data (fine for a single check family,
+    wasteful for the whole suite, whose branches prune columns differently and
+    so cannot share one shuffle).
+    """
     tables = {name: layers.gold_table(name) for name in (
         "fact_shipment", "fact_adverse_event", "fact_batch_release", "dim_site",
         "dim_product", "dim_distribution_center")}
+    if stored:
+        checkpoint_root(layers.spark)
+        tables = {name: df.checkpoint(eager=True) for name, df in tables.items()}
     for table, entity in FRESH_SOURCES.items():
         tables[table] = layers.bronze(entity)
     return tables
@@ -63,7 +73,7 @@ def run_suite(layers: Layers, log_path: str, run_ts: dt.datetime | None = None)
     """Run the 25 checks once, stamp them with one run time and append them
     to the log at ``log_path``. Returns the run time."""
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    results = quality.stamp_run(quality.run_checks(check_inputs(layers)), run_ts)
+    results = quality.stamp_run(quality.run_checks(check_inputs(layers, stored=True)), run_ts)
     quality.append_log(results, log_path)
     return run_ts
 

@@ -96,12 +96,24 @@ def sae_rate(fact_events: DataFrame, fact_batches: DataFrame) -> DataFrame:
     return counts.withColumn("sae_rate", rules.fraction("sae_events", "events"))
 
 
-def sae_rate_yoy(fact_events: DataFrame, fact_batches: DataFrame) -> DataFrame:
-    """Monthly SAE rate per product minus the rate of the same month a year
-    earlier. A product without events in that earlier month has no prior
-    rate, and then no change: a missing month is never taken as zero."""
+GRAINS = {"month": "month", "quarter": "quarter", "year": "year"}
+
+
+def sae_rate_yoy(fact_events: DataFrame, fact_batches: DataFrame, grain: str = "month",
+                 missing_prior_as_zero: bool = False) -> DataFrame:
+    """SAE rate per product and period minus the rate of the same period a
+    year earlier (a difference of fractions, not a ratio).
+
+    ``grain`` is ``month``, ``quarter`` or ``year``; the period column keeps
+    the name ``report_month`` and holds the period's first day. By default a
+    product without events in the earlier period has no prior rate and no
+    change: a missing period is never taken as zero. A self join on the shifted
+    period, not ``lag``, so gaps in the months cannot pair the wrong periods.
+    """
+    if grain not in GRAINS:
+        raise ValueError(f"grain must be one of {sorted(GRAINS)}")
     dated = fact_events.filter(F.col("report_date").isNotNull()).withColumn(
-        "report_month", month_start("report_date"))
+        "report_month", F.trunc("report_date", GRAINS[grain]))
     monthly = event_counts_by_product(dated, fact_batches, ("report_month",)).select(
         "product_id", "report_month", rules.fraction("sae_events", "events").alias("sae_rate"))
     prior = monthly.select(F.col("product_id").alias("_p"),
@@ -109,8 +121,12 @@ def sae_rate_yoy(fact_events: DataFrame, fact_batches: DataFrame) -> DataFrame:
                            F.col("sae_rate").alias("prior_sae_rate"))
     joined = monthly.join(prior, F.col("product_id").eqNullSafe(F.col("_p"))
                           & (F.col("report_month") == F.col("_m")), "left")
-    return joined.select("product_id", "report_month", "sae_rate", "prior_sae_rate",
-                         (F.col("sae_rate") - F.col("prior_sae_rate")).alias("sae_rate_yoy"))
+    prior_rate = F.col("prior_sae_rate")
+    if missing_prior_as_zero:
+        prior_rate = F.coalesce(prior_rate, F.lit(0.0))
+    return joined.select("product_id", "report_month", "sae_rate",
+                         prior_rate.alias("prior_sae_rate"),
+                         (F.col("sae_rate") - prior_rate).alias("sae_rate_yoy"))
 
 
 def inventory_below_reorder(fact_inventory: DataFrame, dim_dc: DataFrame) -> DataFrame:

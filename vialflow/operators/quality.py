@@ -90,7 +90,7 @@ def referential_integrity(child: DataFrame, child_name: str, fk: str,
     """Child rows whose foreign key has no parent row; a NULL key is an orphan."""
     pk = pk or fk
     per_key = child.groupBy(F.col(fk).alias("_fk")).agg(F.count(F.lit(1)).alias("_rows"))
-    parents = parent.select(F.col(pk).alias("_pk")).filter(F.col("_pk").isNotNull()).distinct()
+    parents = parent.select(F.col(pk).alias("_pk")).filter(F.col("_pk").isNotNull())
     orphans = per_key.join(parents, F.col("_fk") == F.col("_pk"), "left_anti")
     n = orphans.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("_n"))
     return n.select(

@@ -93,16 +93,21 @@ class Star:
 
     def slice(self, fact: str, by: Sequence[tuple[str, str]],
               components: Sequence[Additive],
-              measures: Mapping[str, Callable[[], Column]]) -> DataFrame:
+              measures: Mapping[str, Callable[[], Column]],
+              where: Sequence[tuple[str, str, Callable[[Column], Column]]] = ()) -> DataFrame:
         """Evaluate ``measures`` on ``fact`` grouped by ``(table, column)``
         attributes reached through the relationships.
 
         ``components`` are computed on the fact grouped by the first-hop keys;
         ``measures`` combine the summed components into the output columns.
+        ``where`` holds ``(table, column, predicate)`` filters on attributes of
+        related tables; like the grouping they flow from the "one" side to the
+        fact, so a filter on a table the fact cannot reach is an error.
         """
-        paths = {attr: self.path(fact, attr[0]) for attr in by}
+        attributes = list(by) + [(t, c) for t, c, _ in where if (t, c) not in by]
+        paths = {attr: self.path(fact, attr[0]) for attr in attributes}
         first_keys = sorted({hops[0].fk for hops in paths.values() if hops}
-                            | {col for (table, col) in by if table == fact})
+                            | {col for (table, col) in attributes if table == fact})
         partial = self.tables[fact].groupBy(*first_keys).agg(
             *[c.expr().alias(c.name) for c in components])
 
@@ -140,6 +145,10 @@ class Star:
                 out_cols.append(F.col(f"{chains[chain]['alias']}_{column}").alias(f"_a{index}"))
 
         attrs = current.select(*out_cols, *[F.col(c.name) for c in components])
+        index_of = {attr: i for i, attr in enumerate(paths)}
+        for table, column, predicate in where:
+            attrs = attrs.filter(F.coalesce(predicate(F.col(f"_a{index_of[(table, column)]}")),
+                                            F.lit(False)))
         summed = attrs.groupBy(*[f"_a{i}" for i in range(len(by))]).agg(
             *[F.sum(c.name).alias(c.name) for c in components])
         names = [column for (_, column) in by]
