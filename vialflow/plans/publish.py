@@ -86,13 +86,14 @@ def register_external_tables(spark: SparkSession, root: str, names: Sequence[str
                              schema: str = "gold_export") -> DataFrame:
     """Create ``schema`` if needed and (re)create each table over its exported
     folder. Dropping such a table later leaves its files in place."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS spark_catalog.{schema}")
     parts = []
     for name in names:
         path = f"{root.rstrip('/')}/{name}"
-        spark.sql(f"DROP TABLE IF EXISTS {schema}.{name}")
-        spark.sql(f"CREATE TABLE {schema}.{name} USING parquet LOCATION '{path}'")
-        parts.append(spark.table(f"{schema}.{name}").agg(F.count(F.lit(1)).alias("row_count"))
+        full = qualified(name, schema)
+        spark.sql(f"DROP TABLE IF EXISTS {full}")
+        spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{path}'")
+        parts.append(spark.table(full).agg(F.count(F.lit(1)).alias("row_count"))
                      .select(F.lit(name).alias("table_name"), "row_count"))
     return reduce(DataFrame.unionByName, parts)
 
@@ -109,21 +110,34 @@ def serving_views(spark: SparkSession, root: str, names: Sequence[str]) -> DataF
     return reduce(DataFrame.unionByName, parts)
 
 
+# Schema of the stored pipeline tables (``spark_catalog.<schema>.<table>``).
+DEFAULT_SCHEMA = "supply_chain"
+
+
+def qualified(name: str, schema: str = DEFAULT_SCHEMA) -> str:
+    """Fully qualified table name; temporary views can never shadow it."""
+    return f"spark_catalog.{schema}.{name}"
+
+
 def register_table(spark: SparkSession, name: str, path: str, comment: str = "",
-                   properties: Mapping[str, str] | None = None) -> None:
+                   properties: Mapping[str, str] | None = None,
+                   schema: str = DEFAULT_SCHEMA) -> str:
     """Register (or re-register) a named table over a Parquet folder with a
-    comment and table properties such as ``quality``."""
+    comment and table properties such as ``quality``; returns its full name."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS spark_catalog.{schema}")
+    full = qualified(name, schema)
     props = ", ".join(f"'{k}' = '{v}'" for k, v in (properties or {}).items())
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"DROP TABLE IF EXISTS {full}")
     comment_sql = comment.replace("'", "\\'")
-    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}' "
+    spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{path}' "
               f"COMMENT '{comment_sql}'" + (f" TBLPROPERTIES ({props})" if props else ""))
+    return full
 
 
 def materialize(spark: SparkSession, df: DataFrame, name: str, path: str, comment: str = "",
-                properties: Mapping[str, str] | None = None) -> DataFrame:
+                properties: Mapping[str, str] | None = None,
+                schema: str = DEFAULT_SCHEMA) -> DataFrame:
     """Overwrite ``path`` with ``df``, register it as table ``name`` and return
     the stored table."""
     df.write.mode("overwrite").parquet(path)
-    register_table(spark, name, path, comment, properties)
-    return spark.table(name)
+    return spark.table(register_table(spark, name, path, comment, properties, schema))

@@ -86,6 +86,20 @@ def run_streams(spark: SparkSession, landing_root: str, warehouse: Warehouse,
                                f"Conformed {spec.description.lower()}", {"quality": "silver"})
 
 
+def run_entity_streams(spark: SparkSession, spec: EntitySpec, landing_root: str,
+                       warehouse: Warehouse) -> DataFrame:
+    """One incremental run of a single entity: its bronze stream, then its
+    silver stream, both registered with comment and ``quality`` property.
+    Returns the stored silver table."""
+    await_queries([start_ingest(spark, spec, landing_root, warehouse.bronze(spec))])
+    publish.register_table(spark, spec.bronze_table, warehouse.bronze(spec).table,
+                           f"Raw {spec.description.lower()}", {"quality": "bronze"})
+    await_queries([start_conform(spark, spec, warehouse.bronze(spec), warehouse.silver(spec))])
+    name = publish.register_table(spark, spec.silver_table, warehouse.silver(spec).table,
+                                  f"Conformed {spec.description.lower()}", {"quality": "silver"})
+    return spark.table(name).select(*silver_columns(spec))
+
+
 def stored_layers(spark: SparkSession, warehouse: Warehouse) -> Layers:
     """Layers whose silver tables are the ones the streams stored."""
     return Layers(spark, source_dir="", silver_source=lambda spec: read_silver(
@@ -98,9 +112,9 @@ def build_gold(spark: SparkSession, warehouse: Warehouse) -> dict[str, DataFrame
     layers = stored_layers(spark, warehouse)
     plans = {name: layers.gold_table(name) for name in GOLD_TABLES}
     publish.write_tables({name: (df, warehouse.gold(name)) for name, df in plans.items()})
-    for name in GOLD_TABLES:
-        publish.register_table(spark, name, warehouse.gold(name), f"Gold table {name}")
-    return {name: spark.table(name) for name in GOLD_TABLES}
+    return {name: spark.table(publish.register_table(spark, name, warehouse.gold(name),
+                                                     f"Gold table {name}"))
+            for name in GOLD_TABLES}
 
 
 def check_tables(spark: SparkSession, warehouse: Warehouse,
