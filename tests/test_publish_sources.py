@@ -90,3 +90,14 @@ def test_export_skips_empty_root_and_refuses_overlap(spark, sf_small):
     assert publishing.export_tables(spark, sf_small, "").count() == 0
     with pytest.raises(publish.ExportTargetError):
         publishing.export_tables(spark, sf_small, sf_small)
+
+
+def test_registered_table_over_partition_folders_reads_every_row(spark, tmp_path):
+    root = str(tmp_path / "per_batch")
+    for batch, ids in ((0, ["a", "b"]), (1, ["c"])):
+        spark.createDataFrame([(i,) for i in ids], "key string").write.parquet(
+            f"{root}/batch={batch}")
+    name = publish.register_table(spark, "per_batch_rows", root, "Rows written per batch",
+                                  {"quality": "silver"}, schema="test_registry")
+    rows = sorted((r["key"], r["batch"]) for r in spark.table(name).collect())
+    assert rows == [("a", 0), ("b", 0), ("c", 1)]

@@ -131,6 +131,10 @@ def register_table(spark: SparkSession, name: str, path: str, comment: str = "",
     comment_sql = comment.replace("'", "\\'")
     spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{path}' "
               f"COMMENT '{comment_sql}'" + (f" TBLPROPERTIES ({props})" if props else ""))
+    # A folder written in partitions (such as the per-batch folders of the
+    # streams) is registered without them; list them once so reads see rows.
+    if any(c.isPartition for c in spark.catalog.listColumns(full)):
+        spark.sql(f"ALTER TABLE {full} RECOVER PARTITIONS")
     return full
 
 
