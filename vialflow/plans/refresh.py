@@ -20,6 +20,7 @@ with the same content; only a new log run is added.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,11 +80,14 @@ def run_streams(spark: SparkSession, landing_root: str, warehouse: Warehouse,
                    for spec in ENTITIES])
     if not register:
         return
-    for spec in ENTITIES:
-        publish.register_table(spark, spec.bronze_table, warehouse.bronze(spec).table,
-                               f"Raw {spec.description.lower()}", {"quality": "bronze"})
-        publish.register_table(spark, spec.silver_table, warehouse.silver(spec).table,
-                               f"Conformed {spec.description.lower()}", {"quality": "silver"})
+    tables = [(spec.bronze_table, warehouse.bronze(spec).table,
+               f"Raw {spec.description.lower()}", {"quality": "bronze"}) for spec in ENTITIES]
+    tables += [(spec.silver_table, warehouse.silver(spec).table,
+                f"Conformed {spec.description.lower()}", {"quality": "silver"})
+               for spec in ENTITIES]
+    # Each registration lists its folder; the fourteen are independent.
+    with ThreadPoolExecutor(max_workers=len(ENTITIES)) as pool:
+        list(pool.map(lambda t: publish.register_table(spark, *t), tables))
 
 
 def run_entity_streams(spark: SparkSession, spec: EntitySpec, landing_root: str,

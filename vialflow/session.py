@@ -27,6 +27,9 @@ DEFAULT_CONF = {
 }
 
 
+LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "vialflow", extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""
@@ -38,6 +41,12 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    if LISTING_PARALLELISM not in conf:
+        # Reading an explicit list of files (every micro-batch of a file
+        # stream) lists them in a Spark job with one task per file, up to
+        # 10,000. One task per core lists the same files with far less
+        # scheduling.
+        spark.conf.set(LISTING_PARALLELISM, str(spark.sparkContext.defaultParallelism))
     return spark
 
 
