@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import quality
 from ..plans.model import Layers
-from ..session import checkpoint_root, scratch_path
+from ..plans.publish import write_tables
+from ..session import scratch_path
 
 FRESH_SOURCES = {"bronze_shipments": "shipments",
                  "bronze_adverse_events": "adverse_events",
@@ -20,18 +21,22 @@ FRESH_SOURCES = {"bronze_shipments": "shipments",
 def check_inputs(layers: Layers, stored: bool = False) -> dict[str, DataFrame]:
     """The gold and bronze tables the suite reads, by name.
 
-    With ``stored`` each gold table is built once and checkpointed to the
-    shared checkpoint folder before the checks read it; without, every check
-    re-plans the table from the landing data (fine for a single check family,
-    wasteful for the whole suite, whose branches prune columns differently and
-    so cannot share one shuffle).
+    With ``stored`` each gold table is built once and written as Parquet to a
+    new folder under the shared checkpoint root before the checks read it
+    (one job per table, and the checks then read only the columns they
+    need); without, every check re-plans the table from the landing data
+    (fine for a single check family, wasteful for the whole suite, whose
+    branches prune columns differently and so cannot share one shuffle).
     """
     tables = {name: layers.gold_table(name) for name in (
         "fact_shipment", "fact_adverse_event", "fact_batch_release", "dim_site",
         "dim_product", "dim_distribution_center")}
     if stored:
-        checkpoint_root(layers.spark)
-        tables = {name: df.checkpoint(eager=True) for name, df in tables.items()}
+        root = scratch_path(layers.spark, "dq-inputs")
+        paths = {name: f"{root}/{name}" for name in tables}
+        write_tables({name: (df, paths[name]) for name, df in tables.items()},
+                     max_parallel=len(tables))
+        tables = {name: layers.spark.read.parquet(path) for name, path in paths.items()}
     for table, entity in FRESH_SOURCES.items():
         tables[table] = layers.bronze(entity)
     return tables
