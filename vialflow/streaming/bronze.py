@@ -33,6 +33,11 @@ from pyspark.sql.types import (BinaryType, LongType, StringType, StructField,
 from ..plans.entities import INGESTED_TS, SOURCE_FILE, EntitySpec
 from ..sources.landing import read_csv_text, read_headers, split_header
 
+# Most files one micro-batch takes: the driver handles one header row and one
+# path per file of a batch, so this bounds its memory however many files
+# arrive at once (a backlog is then ingested over several batches).
+FILES_PER_TRIGGER = 10_000
+
 BINARY_FILE_SCHEMA = StructType([StructField("path", StringType(), False),
                                  StructField("modificationTime", TimestampType(), False),
                                  StructField("length", LongType(), False),
@@ -136,7 +141,8 @@ def ingest_batch(spark: SparkSession, files: DataFrame, batch_id: int, spec: Ent
 
 
 def start_ingest(spark: SparkSession, spec: EntitySpec, landing_root: str,
-                 locations: BronzeLocations, max_files_per_trigger: int | None = None):
+                 locations: BronzeLocations,
+                 max_files_per_trigger: int | None = FILES_PER_TRIGGER):
     """Start the bronze stream of ``spec`` with an available-now trigger: it
     ingests every file present and then stops. Returns the running query."""
     landing_root = _qualified(spark, landing_root)
@@ -172,7 +178,8 @@ def await_queries(queries) -> None:
 
 
 def ingest_landing(spark: SparkSession, spec: EntitySpec, landing_root: str,
-                   locations: BronzeLocations, max_files_per_trigger: int | None = None) -> None:
+                   locations: BronzeLocations,
+                   max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> None:
     """Run the bronze stream of ``spec`` until every file present has been
     ingested, then stop. Safe to call repeatedly: files already ingested are
     skipped by the checkpoint."""

@@ -3,7 +3,9 @@
 A file stream over the bronze table delivers new bronze rows in arrival
 order. Each micro-batch keeps the first arrival of each key within the batch
 (the same partial ``min`` aggregate as the batch dedup), drops keys that an
-earlier batch already emitted, and conforms the rest. A key seen once is
+earlier batch already emitted (looking up only this batch's keys in the
+history, so a small batch never shuffles the whole history), and conforms
+the rest. A key seen once is
 never emitted again, also after a restart: the seen keys are stored per
 batch in ``<state>/batch=<id>``, including keys whose first copy failed a
 drop rule (dedup precedes the rules).
@@ -49,7 +51,8 @@ def conform_batch(spark: SparkSession, batch: DataFrame, batch_id: int, spec: En
     keys = list(spec.keys)
     # A column the landed files have not carried yet reads as NULL.
     rows = align_columns(batch, spec.column_names + [INGESTED_TS, SOURCE_FILE])
-    first = first_per_key(rows, keys, [INGESTED_TS, SOURCE_FILE])
+    deduped = first_per_key(rows, keys, [INGESTED_TS, SOURCE_FILE]).persist()
+    first = deduped
     if _path_has_data(spark, locations.seen_keys):
         earlier = (spark.read.parquet(locations.seen_keys)
                    .filter(F.col("batch") < F.lit(batch_id))
@@ -58,7 +61,12 @@ def conform_batch(spark: SparkSession, batch: DataFrame, batch_id: int, spec: En
         for k in keys:
             term = F.col(k).eqNullSafe(F.col(f"_seen_{k}"))
             condition = term if condition is None else condition & term
-        first = first.join(earlier, condition, "left_anti")
+        # The key history grows with every batch while a batch is usually
+        # small: first narrow the history to this batch's keys (Spark
+        # broadcasts the batch side when its measured size allows, so the
+        # history is scanned, not shuffled), then drop those keys.
+        seen_here = earlier.join(deduped.select(*keys), condition, "left_semi")
+        first = deduped.join(seen_here, condition, "left_anti")
     first = first.persist()
     try:
         conform_first_arrivals(first, spec).write.mode("overwrite").parquet(
@@ -71,17 +79,22 @@ def conform_batch(spark: SparkSession, batch: DataFrame, batch_id: int, spec: En
             f"{locations.seen_keys.rstrip('/')}/batch={batch_id}")
     finally:
         first.unpersist()
+        deduped.unpersist()
 
 
 def start_conform(spark: SparkSession, spec: EntitySpec, bronze: BronzeLocations,
-                  locations: SilverLocations, max_files_per_trigger: int | None = None):
+                  locations: SilverLocations):
     """Start the silver stream of ``spec`` over everything now in bronze
-    (available-now trigger). Returns the running query."""
-    reader = (spark.readStream.schema(bronze_schema(spark, spec, bronze))
-              .option("mergeSchema", "true"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    source = reader.parquet(bronze.table)
+    (available-now trigger). Returns the running query.
+
+    A micro-batch takes every bronze file not yet conformed, never a capped
+    number: the part files of one bronze batch are written side by side, so
+    a cap could hand a later copy of a key to silver before its first
+    arrival, and silver keeps whatever it emitted first. Bronze batches
+    themselves follow arrival order, and the bronze file cap bounds them.
+    """
+    source = (spark.readStream.schema(bronze_schema(spark, spec, bronze))
+              .option("mergeSchema", "true").parquet(bronze.table))
     query = (source.writeStream
              .foreachBatch(lambda df, batch_id: conform_batch(spark, df, batch_id, spec,
                                                               locations))
@@ -93,9 +106,9 @@ def start_conform(spark: SparkSession, spec: EntitySpec, bronze: BronzeLocations
 
 
 def conform_stream(spark: SparkSession, spec: EntitySpec, bronze: BronzeLocations,
-                   locations: SilverLocations, max_files_per_trigger: int | None = None) -> None:
+                   locations: SilverLocations) -> None:
     """Run the silver stream of ``spec`` until it has caught up with bronze."""
-    await_queries([start_conform(spark, spec, bronze, locations, max_files_per_trigger)])
+    await_queries([start_conform(spark, spec, bronze, locations)])
 
 
 def read_silver(spark: SparkSession, locations: SilverLocations, columns: list[str]) -> DataFrame:
