@@ -53,14 +53,18 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job scratch tables.
 
-    Uses ``spark.checkpoint.dir`` when the cluster names one; otherwise makes a
-    fresh local folder (local mode only) and registers it with the session.
+    Uses ``spark.checkpoint.dir`` when the cluster names one; otherwise, in
+    local mode only, makes a fresh local folder and registers it with the
+    session. A cluster without the setting is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        # Executors on other machines cannot reach a folder on this one.
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     local = tempfile.mkdtemp(prefix="vialflow-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")
