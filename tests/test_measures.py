@@ -106,3 +106,22 @@ def test_latest_date_is_taken_per_region_before_the_filter(spark):
     alerts = reports.reorder_alerts(inventory.withColumn("on_hand_qty", F.lit(1))
                                     .withColumn("reorder_point", F.lit(2))).collect()
     assert alerts == []
+
+
+def test_reorder_alerts_by_region_use_each_region_s_own_latest_date(spark):
+    inventory = spark.createDataFrame(
+        [(D("2026-06-30"), "DC1", "P1", 5, 10, True),    # EU latest date, below
+         (D("2026-06-29"), "DC1", "P2", 5, 10, True),    # EU, an older date
+         (D("2026-06-30"), "DC2", "P1", 10, 10, False),  # equal is not below
+         (D("2026-06-20"), "DC3", "P1", 1, 9, True),     # APAC feed stopped early
+         (D("2026-06-20"), "DC3", "P2", None, 9, None),  # NULL is not below
+         (D("2026-06-25"), "DC9", "P1", 0, 3, True)],    # DC without a region
+        "snapshot_date date, dc_id string, product_id string, on_hand_qty int, "
+        "reorder_point int, is_below_reorder boolean")
+    dcs = spark.createDataFrame([("DC1", "EU"), ("DC2", "EU"), ("DC3", "APAC")],
+                                "dc_id string, region string")
+    rows = sorted((r["region"] or "", r["snapshot_date"], r["dc_id"], r["product_id"])
+                  for r in reports.reorder_alerts_by_region(inventory, dcs).collect())
+    assert rows == [("", D("2026-06-25"), "DC9", "P1"), ("APAC", D("2026-06-20"), "DC3", "P1"),
+                    ("EU", D("2026-06-30"), "DC1", "P1")]
+    assert [r["dc_id"] for r in reports.reorder_alerts(inventory).collect()] == ["DC1"]

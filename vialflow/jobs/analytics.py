@@ -82,6 +82,13 @@ def report_reorder_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.reorder_alerts(Layers(spark, source_dir).fact_inventory_snapshot())
 
 
+def report_reorder_alerts_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stock positions below reorder point on each region's latest snapshot date."""
+    layers = Layers(spark, source_dir)
+    return reports.reorder_alerts_by_region(layers.fact_inventory_snapshot(),
+                                            layers.dim_distribution_center())
+
+
 def report_batch_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Release rate and days to release by product name and month."""
     layers = Layers(spark, source_dir)

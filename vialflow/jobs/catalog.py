@@ -46,6 +46,7 @@ JOBS: dict[str, Job] = {
     "report_shipment_trend": analytics.report_shipment_trend,
     "report_excursion_by_dc": analytics.report_excursion_by_dc,
     "report_reorder_alerts": analytics.report_reorder_alerts,
+    "report_reorder_alerts_by_region": analytics.report_reorder_alerts_by_region,
     "report_batch_quality": analytics.report_batch_quality,
     "report_rejected_batches": analytics.report_rejected_batches,
     "report_sae_trend": analytics.report_sae_trend,

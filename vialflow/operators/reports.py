@@ -42,6 +42,23 @@ def reorder_alerts(fact_inventory: DataFrame) -> DataFrame:
                             "reorder_point")
 
 
+def reorder_alerts_by_region(fact_inventory: DataFrame, dim_dc: DataFrame) -> DataFrame:
+    """Positions strictly below their reorder point on the latest snapshot
+    date of their DC's region (the grain of the below-reorder measure), so a
+    region whose feed stops early still shows its last known alerts. DCs
+    without a known region form one NULL region."""
+    regions = dim_dc.select(F.col("dc_id").alias("_dc"), "region")
+    with_region = fact_inventory.join(regions, F.col("dc_id") == F.col("_dc"), "left")
+    latest = with_region.groupBy(F.col("region").alias("_r")).agg(
+        F.max("snapshot_date").alias("_d"))
+    on_latest = with_region.join(
+        latest, F.col("region").eqNullSafe(F.col("_r")) & (F.col("snapshot_date") == F.col("_d")),
+        "inner")
+    below = on_latest.filter(F.coalesce(F.col("is_below_reorder"), F.lit(False)))
+    return below.select("region", "snapshot_date", "dc_id", "product_id", "on_hand_qty",
+                        "reorder_point")
+
+
 def batch_quality(fact_batches: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Release rate and mean days to release by product name and month.
 
