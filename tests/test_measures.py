@@ -125,3 +125,14 @@ def test_reorder_alerts_by_region_use_each_region_s_own_latest_date(spark):
     assert rows == [("", D("2026-06-25"), "DC9", "P1"), ("APAC", D("2026-06-20"), "DC3", "P1"),
                     ("EU", D("2026-06-30"), "DC1", "P1")]
     assert [r["dc_id"] for r in reports.reorder_alerts(inventory).collect()] == ["DC1"]
+
+
+def test_calendar_covering_widens_to_whole_years_of_the_data(spark):
+    from vialflow.operators.star import calendar_covering
+    shipments = spark.createDataFrame([(D("2021-03-04"),), (None,)], "ship_date date")
+    events = spark.createDataFrame([(D("2027-02-01"),)], "report_date date")
+    calendar = calendar_covering(spark, [(shipments, "ship_date"), (events, "report_date")])
+    bounds = calendar.agg(F.min("calendar_date"), F.max("calendar_date"), F.count("*")).first()
+    assert tuple(bounds) == (D("2021-01-01"), D("2027-12-31"), 2556)
+    empty = spark.createDataFrame([], "ship_date date")
+    assert calendar_covering(spark, [(empty, "ship_date")]).count() == 1461

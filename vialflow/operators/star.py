@@ -50,6 +50,28 @@ def dim_date(spark: SparkSession, start: dt.date = DEFAULT_CALENDAR_START,
     )
 
 
+def calendar_covering(spark: SparkSession, dated: Sequence[tuple[DataFrame, str]],
+                      default_start: dt.date = DEFAULT_CALENDAR_START,
+                      default_end: dt.date = DEFAULT_CALENDAR_END) -> DataFrame:
+    """A calendar of whole years covering every date in the ``(table, date
+    column)`` pairs, and at least the default range.
+
+    One aggregate over the date columns finds the earliest and latest date;
+    only those two values reach the driver.
+    """
+    dates = None
+    for df, column in dated:
+        part = df.select(F.col(column).cast("date").alias("_d"))
+        dates = part if dates is None else dates.unionByName(part)
+    start, end = default_start, default_end
+    if dates is not None:
+        low, high = dates.agg(F.min("_d"), F.max("_d")).first()
+        if low is not None:
+            start = min(start, dt.date(low.year, 1, 1))
+            end = max(end, dt.date(high.year, 12, 31))
+    return dim_date(spark, start, end)
+
+
 @dataclass(frozen=True)
 class Relationship:
     """``many.fk`` refers to ``one.pk``; filters flow from ``one`` to ``many``."""
