@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import rules
-from ..functions.dates import month_start
 from .star import Additive, Relationship, Star
 
 # The one-to-many relationships of the star: (one table, key, many table, foreign key).
