@@ -101,3 +101,23 @@ def test_registered_table_over_partition_folders_reads_every_row(spark, tmp_path
                                   {"quality": "silver"}, schema="test_registry")
     rows = sorted((r["key"], r["batch"]) for r in spark.table(name).collect())
     assert rows == [("a", 0), ("b", 0), ("c", 1)]
+
+
+def test_one_line_per_row_sources_split_a_large_file_across_tasks(spark, tmp_path):
+    header = ",".join(BATCHES.column_names)
+    lines = [f"B{i},P{i % 7},2024-01-01,2026-01-01,{i},Released," for i in range(20000)]
+    path = tmp_path / "batches" / "large_extract.csv"
+    path.parent.mkdir()
+    path.write_text(header + "\n" + "\n".join(lines) + "\n")
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "65536")
+    try:
+        whole = landing.read_csv_text(spark, str(path), BATCHES.column_names)
+        split = landing.read_csv_text(spark, str(path), BATCHES.column_names, multi_line=False)
+        assert whole.rdd.getNumPartitions() == 1
+        assert split.rdd.getNumPartitions() > 1
+        assert multiset(split) == multiset(whole)
+        assert split.count() == 20000
+    finally:
+        spark.conf.set(key, before)

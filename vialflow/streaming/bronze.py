@@ -107,7 +107,7 @@ def _qualified(spark: SparkSession, path: str) -> str:
 
 
 def ingest_batch(spark: SparkSession, files: DataFrame, batch_id: int, spec: EntitySpec,
-                 landing_root: str, locations: BronzeLocations) -> None:
+                 landing_root: str, locations: BronzeLocations, multi_line: bool = True) -> None:
     """Append the rows of one micro-batch of new files to the bronze table."""
     headers = read_headers(spark, files.select("path", "modificationTime")).collect()
     if not headers:
@@ -127,7 +127,7 @@ def ingest_batch(spark: SparkSession, files: DataFrame, batch_id: int, spec: Ent
     parts = []
     for header, paths in groups.items():
         names = split_header(header)
-        part = read_csv_text(spark, paths, names, enforce_header=True)
+        part = read_csv_text(spark, paths, names, enforce_header=True, multi_line=multi_line)
         part = part.select(*[F.col(c) if c in names else F.lit(None).cast("string").alias(c)
                              for c in columns],
                            F.col("_metadata.file_modification_time").alias(INGESTED_TS),
@@ -142,9 +142,14 @@ def ingest_batch(spark: SparkSession, files: DataFrame, batch_id: int, spec: Ent
 
 def start_ingest(spark: SparkSession, spec: EntitySpec, landing_root: str,
                  locations: BronzeLocations,
-                 max_files_per_trigger: int | None = FILES_PER_TRIGGER):
+                 max_files_per_trigger: int | None = FILES_PER_TRIGGER,
+                 multi_line: bool = True):
     """Start the bronze stream of ``spec`` with an available-now trigger: it
-    ingests every file present and then stops. Returns the running query."""
+    ingests every file present and then stops. Returns the running query.
+
+    ``multi_line`` (see ``read_csv_text``) keeps quoted line breaks and reads
+    each file in one task; pass False for sources with one line per row so
+    that a very large file is split across tasks."""
     landing_root = _qualified(spark, landing_root)
     reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
               .option("recursiveFileLookup", "true"))
@@ -154,7 +159,8 @@ def start_ingest(spark: SparkSession, spec: EntitySpec, landing_root: str,
                                                                           "modificationTime")
     query = (files.writeStream
              .foreachBatch(lambda df, batch_id: ingest_batch(spark, df, batch_id, spec,
-                                                             landing_root, locations))
+                                                             landing_root, locations,
+                                                             multi_line))
              .option("checkpointLocation", locations.checkpoint)
              .trigger(availableNow=True)
              .queryName(f"bronze_{spec.name}")
@@ -179,11 +185,13 @@ def await_queries(queries) -> None:
 
 def ingest_landing(spark: SparkSession, spec: EntitySpec, landing_root: str,
                    locations: BronzeLocations,
-                   max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> None:
+                   max_files_per_trigger: int | None = FILES_PER_TRIGGER,
+                   multi_line: bool = True) -> None:
     """Run the bronze stream of ``spec`` until every file present has been
     ingested, then stop. Safe to call repeatedly: files already ingested are
     skipped by the checkpoint."""
-    await_queries([start_ingest(spark, spec, landing_root, locations, max_files_per_trigger)])
+    await_queries([start_ingest(spark, spec, landing_root, locations, max_files_per_trigger,
+                                multi_line)])
 
 
 def read_bronze(spark: SparkSession, spec: EntitySpec, locations: BronzeLocations) -> DataFrame:
