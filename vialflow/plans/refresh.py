@@ -85,7 +85,9 @@ def run_streams(spark: SparkSession, landing_root: str, warehouse: Warehouse,
     tables += [(spec.silver_table, warehouse.silver(spec).table,
                 f"Conformed {spec.description.lower()}", {"quality": "silver"})
                for spec in ENTITIES]
-    # Each registration lists its folder; the fourteen are independent.
+    # Each registration lists its folder; the fourteen are independent once
+    # their schema exists.
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS spark_catalog.{publish.DEFAULT_SCHEMA}")
     with ThreadPoolExecutor(max_workers=len(ENTITIES)) as pool:
         list(pool.map(lambda t: publish.register_table(spark, *t), tables))
 
