@@ -5,10 +5,9 @@ order. Each micro-batch keeps the first arrival of each key within the batch
 (the same partial ``min`` aggregate as the batch dedup), drops keys that an
 earlier batch already emitted (looking up only this batch's keys in the
 history, so a small batch never shuffles the whole history), and conforms
-the rest. A key seen once is
-never emitted again, also after a restart: the seen keys are stored per
-batch in ``<state>/batch=<id>``, including keys whose first copy failed a
-drop rule (dedup precedes the rules).
+the rest. A key seen once is never emitted again, also after a restart: the
+seen keys are stored per batch in ``<state>/batch=<id>``, including keys
+whose first copy failed a drop rule (dedup precedes the rules).
 
 Both outputs of a batch are written with overwrite into folders named after
 the batch id, and the anti join only looks at earlier batches, so replaying
