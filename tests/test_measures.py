@@ -136,3 +136,21 @@ def test_calendar_covering_widens_to_whole_years_of_the_data(spark):
     assert tuple(bounds) == (D("2021-01-01"), D("2027-12-31"), 2556)
     empty = spark.createDataFrame([], "ship_date date")
     assert calendar_covering(spark, [(empty, "ship_date")]).count() == 1461
+
+
+def test_calendar_matches_python_dates_day_by_day(spark):
+    import calendar
+    rows = {r["calendar_date"]: r for r in dim_date(spark).collect()}
+    day, end = D("2023-01-01"), D("2026-12-31")
+    expected_days = 0
+    while day <= end:
+        row = rows[day]
+        assert row["date_key"] == day.year * 10000 + day.month * 100 + day.day
+        assert (row["year"], row["quarter"], row["month"]) == (
+            day.year, (day.month - 1) // 3 + 1, day.month)
+        assert row["month_name"] == calendar.month_name[day.month]
+        assert row["day_of_week"] == calendar.day_name[day.weekday()]
+        assert row["is_weekend"] == (day.weekday() >= 5)
+        expected_days += 1
+        day += dt.timedelta(days=1)
+    assert len(rows) == expected_days == 1461

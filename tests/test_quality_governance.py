@@ -149,3 +149,25 @@ def test_governed_views_report_a_tag_that_cannot_apply(spark):
     assert spark.table("fact_adverse_event_governed").count() == 0
     assert spark.table("dim_site_governed").first()["principal_investigator"] == "REDACTED"
     assert spark.sql("SELECT mask_pi_name('PI-9', false)").first()[0] == "REDACTED"
+
+
+def test_health_summary_after_one_suite_run_counts_its_failures(spark, sf_small):
+    from vialflow.jobs import quality as quality_jobs
+    from vialflow.plans.model import Layers
+    suite = quality_jobs.dq_suite(spark, sf_small).collect()
+    health = quality_jobs.run_health_summary(spark, sf_small).first()
+    assert len(suite) == 25
+    assert health["failed_checks"] == sum(1 for r in suite if not r["passed"])
+    assert health["shipments"] == Layers(spark, sf_small).fact_shipment().count()
+
+
+def test_suite_is_the_four_check_families_with_one_run_time(spark, sf_small):
+    from collections import Counter
+
+    from vialflow.jobs import quality as quality_jobs
+    suite = quality_jobs.dq_suite(spark, sf_small).collect()
+    assert len({r["run_ts"] for r in suite}) == 1
+    families = [quality_jobs.dq_completeness, quality_jobs.dq_uniqueness,
+                quality_jobs.dq_referential_integrity, quality_jobs.dq_freshness]
+    parts = Counter(tuple(r) for job in families for r in job(spark, sf_small).collect())
+    assert Counter(tuple(r)[:4] for r in suite) == parts
