@@ -171,3 +171,28 @@ def test_suite_is_the_four_check_families_with_one_run_time(spark, sf_small):
                 quality_jobs.dq_referential_integrity, quality_jobs.dq_freshness]
     parts = Counter(tuple(r) for job in families for r in job(spark, sf_small).collect())
     assert Counter(tuple(r)[:4] for r in suite) == parts
+
+
+def test_governed_export_writes_what_the_viewer_may_see(spark, sf_small, tmp_path):
+    from vialflow.jobs.governed import governed_export
+    from vialflow.plans.model import Layers
+    layers = Layers(spark, sf_small)
+    events = layers.fact_adverse_event()
+    sites = layers.dim_site()
+    for viewer, admin in (("usr_0025", True), ("usr_0042", False), ("nobody", False)):
+        root = str(tmp_path / viewer)
+        counts = {r["table_name"]: r["row_count"]
+                  for r in governed_export(spark, sf_small, viewer, root).collect()}
+        site_copy = spark.read.parquet(f"{root}/dim_site")
+        event_copy = spark.read.parquet(f"{root}/fact_adverse_event")
+        assert counts["dim_site"] == sites.count()
+        if admin:
+            assert counts["fact_adverse_event"] == events.count()
+            assert (sorted(site_copy.select("principal_investigator").collect(), key=str)
+                    == sorted(sites.select("principal_investigator").collect(), key=str))
+        else:
+            visible = events.filter(F.col("severity").isNotNull() & (F.col("severity") != "SAE"))
+            assert counts["fact_adverse_event"] == visible.count()
+            assert event_copy.filter(F.col("severity") == "SAE").count() == 0
+            assert {r[0] for r in site_copy.select("principal_investigator").distinct()
+                    .collect()} == {"REDACTED"}

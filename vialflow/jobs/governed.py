@@ -59,12 +59,13 @@ def governed_views(spark: SparkSession, source_dir: str,
 
 
 def governed_export(spark: SparkSession, source_dir: str,
-                    viewer: str = DEFAULT_VIEWER) -> DataFrame:
-    """Export the 11 gold tables as ``viewer`` may see them: the site mask and
-    the event row filter are applied before writing."""
+                    viewer: str = DEFAULT_VIEWER, root: str | None = None) -> DataFrame:
+    """Export the 11 gold tables as ``viewer`` may see them to ``<root>/<table>``
+    (a new folder under the shared checkpoint root by default): the site mask
+    and the event row filter are applied before writing."""
     layers = Layers(spark, source_dir)
     member = is_member(layers.group_members(), viewer, ADMIN_GROUP)
     tables = layers.gold_tables()
     tables["dim_site"] = column_mask(tables["dim_site"], member)
     tables["fact_adverse_event"] = row_filter(tables["fact_adverse_event"], member)
-    return export_tables(spark, tables, scratch_path(spark, "governed-export"))
+    return export_tables(spark, tables, root or scratch_path(spark, "governed-export"))
