@@ -121,3 +121,20 @@ def test_one_line_per_row_sources_split_a_large_file_across_tasks(spark, tmp_pat
         assert split.count() == 20000
     finally:
         spark.conf.set(key, before)
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_landing_sink_round_trips_every_entity(spark, data_root, tables, tmp_path):
+    from vialflow.plans.entities import ENTITIES
+    from vialflow.sources.tables import read_landing_table
+    source_dir = str(data_root / tables)
+    root = str(tmp_path / "landing")
+    counts = {r["entity"]: r["row_count"]
+              for r in scans.csv_landing_sink(spark, source_dir, root).collect()}
+    assert set(counts) == {spec.name for spec in ENTITIES}
+    for spec in ENTITIES:
+        source = read_landing_table(spark, source_dir, spec.name)
+        columns = [c for c in spec.column_names if c in source.columns]
+        back = landing.read_csv_text(spark, f"{root}/{spec.name}", columns)
+        assert counts[spec.name] == source.count()
+        assert multiset(back) == multiset(source.select(*columns)), spec.name
