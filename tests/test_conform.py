@@ -102,3 +102,23 @@ def test_null_keys_collapse_to_one_row(spark):
     first = first_per_key(df, ["shipment_id"], ["_ingested_ts", "_source_file"]).collect()
     assert len(first) == 1 and first[0]["_source_file"] == "f0"
     assert silver_from_bronze(df, SHIPMENTS).filter(F.col("shipment_id").isNull()).count() == 0
+
+
+def test_dedup_reduces_a_hot_key_before_the_shuffle(spark):
+    from vialflow.operators.conform import first_per_key
+    # A third of the rows share one key; the rest are unique.
+    rows = spark.range(0, 30000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("HOT")).otherwise(F.col("id").cast("string"))
+        .alias("k"), F.col("id").alias("arrival"), (F.col("id") * 7).alias("v"))
+    first = first_per_key(rows, ["k"], ["arrival"])
+    import contextlib
+    import io
+    shown = io.StringIO()
+    with contextlib.redirect_stdout(shown):
+        first.explain()
+    plan = shown.getvalue()
+    # Printed root first: the partial aggregate sits below the shuffle.
+    assert plan.index("partial_min") > plan.index("Exchange hashpartitioning(k")
+    hot = first.filter(F.col("k") == "HOT").collect()
+    assert [(r["arrival"], r["v"]) for r in hot] == [(0, 0)]
+    assert first.count() == 20001
