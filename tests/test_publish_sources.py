@@ -138,3 +138,24 @@ def test_landing_sink_round_trips_every_entity(spark, data_root, tables, tmp_pat
         back = landing.read_csv_text(spark, f"{root}/{spec.name}", columns)
         assert counts[spec.name] == source.count()
         assert multiset(back) == multiset(source.select(*columns)), spec.name
+
+
+def test_endpoint_fetch_keeps_every_url_and_failures_as_rows(spark, tmp_path):
+    from vialflow.sources import api
+    # Registry responses made up for the test, served from local files.
+    urls = []
+    for i in range(12):
+        path = tmp_path / f"registry_{i}.json"
+        path.write_text(f'{{"registry_id":"R{i}"}}\n{{"registry_id":"R{i}b"}}\n')
+        urls.append((path.as_uri(),))
+    missing = (tmp_path / "absent.json").as_uri()
+    table = spark.createDataFrame(urls + [(missing,)], "url string").coalesce(1)
+    responses = api.fetch_responses(table, partitions=4)
+    assert responses.rdd.getNumPartitions() == 4
+    rows = {r["url"]: r for r in responses.collect()}
+    assert len(rows) == 13
+    assert rows[missing]["error"] is not None and rows[missing]["body"] is None
+    lines = api.response_lines(responses).select("doc").collect()
+    assert sorted(r["doc"] for r in lines) == sorted(
+        [f'{{"registry_id":"R{i}"}}' for i in range(12)]
+        + [f'{{"registry_id":"R{i}b"}}' for i in range(12)])
