@@ -154,3 +154,35 @@ def test_calendar_matches_python_dates_day_by_day(spark):
         expected_days += 1
         day += dt.timedelta(days=1)
     assert len(rows) == expected_days == 1461
+
+
+def test_safety_summary_counts_events_per_batch_before_joining_batches(spark):
+    import contextlib
+    import io
+
+    from vialflow.plans import gold
+    # A third of the events carry one batch and a few carry none.
+    events = spark.range(0, 3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("B0"))
+        .when(F.col("id") % 100 == 1, F.lit(None))
+        .otherwise(F.concat(F.lit("B"), (F.col("id") % 50).cast("string"))).alias("batch_id"),
+        F.lit(D("2026-05-10")).alias("report_date"),
+        (F.col("id") % 4 == 0).alias("is_serious"))
+    batches = spark.createDataFrame([(f"B{i}", f"P{i % 2}") for i in range(50)],
+                                    "batch_id string, product_id string")
+    summary = gold.gold_safety_signal_summary(events, batches)
+    shown = io.StringIO()
+    with contextlib.redirect_stdout(shown):
+        summary.explain()
+    plan = shown.getvalue()
+    join = plan.index("Join")
+    # Printed root first: an aggregate keyed by batch_id sits below the join.
+    assert "HashAggregate(keys=[batch_id" in plan[join:]
+    rows = {r["product_id"]: (r["events_total"], r["sae_total"]) for r in summary.collect()}
+    expected = {}
+    for i in range(3000):
+        batch = "B0" if i % 3 == 0 else (None if i % 100 == 1 else f"B{i % 50}")
+        product = None if batch is None else f"P{int(batch[1:]) % 2}"
+        total, sae = expected.get(product, (0, 0))
+        expected[product] = (total + 1, sae + (i % 4 == 0))
+    assert rows == expected
