@@ -19,6 +19,7 @@ from vialflow.llm.license_scan import find_licenses
 from vialflow.llm.packing import pack_documents
 from vialflow.llm.sharding import assign_shards
 from vialflow.llm.simhash_dedup import simhash_components
+from vialflow.llm.suffix_dedup import remove_repeats
 from vialflow.llm.toxicity import train_and_score
 from vialflow.llm.url_filter import judge_urls
 from vialflow.sources.tables import read_landing_table
@@ -37,6 +38,12 @@ def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return judge_urls(read_landing_table(spark, source_dir, "pages"))
 
 
+def repeated_bytes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without strings that stand earlier."""
+    left = remove_repeats(spark, read_landing_table(spark, source_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def license_findings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Licence notices in every document."""
     return find_licenses(spark, read_landing_table(spark, source_dir, "documents"))
