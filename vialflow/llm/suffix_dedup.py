@@ -6,16 +6,19 @@ such strings cover are removed.
 1. Each 100-byte window names one of its 48-byte grams, the one with the
    smallest hash. Equal windows name equal grams, so a window can only repeat if
    its gram does. Grams are counted over the whole corpus.
-2. The stretches of text whose grams repeat are dealt out by gram. Everything
-   that can be equal thus meets in one task.
-3. There the suffixes are sorted with the difference-cover algorithm: triples
-   at two of three positions are sorted and named, the string of names is sorted
-   by recursion, and the remaining suffixes are merged in. Equal windows are then
-   neighbours. Their bytes are compared, and all but the earliest are repeats.
+2. Neighbouring windows with the same gram form a block. Of blocks that are
+   equal as a whole (in 128 bits of hash) all but the earliest are repeats.
+3. What is left are different blocks around one gram, which may still have
+   windows in common. Their texts are dealt out by gram, so everything that can
+   be equal meets in one task. There the suffixes are sorted with the
+   difference-cover algorithm: triples at two of three positions are sorted and
+   named, the string of names is sorted by recursion, and the remaining suffixes
+   are merged in. Equal windows are then neighbours. Their bytes are compared,
+   and all but the earliest are repeats.
 
 Copies that meet within one batch of rows are settled there, so text that very
-many documents share hardly travels. A gram with very many occurrences isn't
-sorted in one task: its windows are dealt out by their own hashes.
+many documents share hardly travels. A gram with very many different blocks
+isn't sorted in one task: its windows are dealt out by their own hashes.
 
 Defined results for odd input: a NULL text counts as empty; texts under 100
 bytes have no repeats; rows that repeat an id are read as one document; rows
@@ -41,8 +44,8 @@ SPREAD = WINDOW - GRAM + 1                 # grams of one window
 # Bits of the set of repeated grams that every task gets: 8 for each gram, 2^30
 # (128 MB) at most. A full set lets more text through to the sort, never less.
 MIN_FILTER_BITS, MAX_FILTER_BITS = 20, 30
-# Occurrences from which a gram's windows are dealt out one by one.
-HOT_OCCURRENCES = 200_000
+# Different blocks from which a gram's windows are dealt out one by one.
+HOT_BLOCKS = 6_000
 SORT_BYTES = 1 << 20
 MIX = [np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 
@@ -76,9 +79,19 @@ def named_grams(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashes[at[first]], first, np.append(first[1:], len(at)) - 1
 
 
+def block_hashes(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Hash of the bytes of each run of windows."""
+    words = words_at_every_byte(data)
+    at = first[:, None] + np.arange(0, WINDOW + SPREAD, 8)
+    mixed = words[np.minimum(at, last[:, None] + WINDOW - 8)] * MIX[0]
+    mixed ^= mixed >> np.uint64(31)
+    weights = np.cumprod(np.full(at.shape[1], MIX[1]))
+    return (mixed * weights).sum(axis=1, dtype=np.uint64) + (last - first).astype(np.uint64)
+
+
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """Start positions of the suffixes of an array of positive numbers in
-    sorted order (difference cover modulo 3). For up to 2^20 numbers."""
+    sorted order (difference cover modulo 3). For up to two million numbers."""
     size = len(text)
     if size < 3:
         return np.array(sorted(range(size), key=lambda i: text[i:].tolist()), np.int64)
@@ -183,49 +196,97 @@ def marked(grams: np.ndarray, bit_set: np.ndarray) -> np.ndarray:
     return (bit_set[cell >> 3] >> (7 - (cell & 7)).astype(np.uint8)) & 1 == 1
 
 
-def repeated_spans(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``start`` and ``end`` of stretches of bytes to remove, which
-    may overlap. ``docs`` has ``doc_id`` (bigint) and ``text`` (binary)."""
+BLOCK = "gram long, content long, doc_id long, start long, end long, settled boolean"
+
+
+def block_batch(rows: np.ndarray, settled: np.ndarray) -> pa.RecordBatch:
+    columns = [pa.array(np.ascontiguousarray(rows[:, k])) for k in range(5)]
+    return pa.RecordBatch.from_arrays([*columns, pa.array(settled)],
+                                      ["gram", "content", "doc_id", "start", "end", "settled"])
+
+
+def settle_copies(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Blocks in order, and which of them repeat an earlier one with the same
+    gram and content. A block that is listed twice counts once."""
+    rows = rows[np.lexsort((rows[:, 3], rows[:, 2], rows[:, 1], rows[:, 0]))]
+    changed = rows[1:, :4] != rows[:-1, :4]
+    rows = rows[np.append(True, changed.any(axis=1))[:len(rows)]]
+    copy = (rows[1:, :2] == rows[:-1, :2]).all(axis=1)
+    return rows, np.append(False, copy)[:len(rows)]
+
+
+def repeated_blocks(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Blocks whose grams repeat; ``settled`` ones have an equal earlier one."""
     grams = stored(spark, repeated_grams(docs), "repeated-grams")
-    hot = {row[0] for row in grams.where(F.col("times") > HOT_OCCURRENCES).select("gram").collect()}
-    sent = spark.sparkContext.broadcast((gram_filter(grams), np.array(sorted(hot), np.int64).view(np.uint64)))
+    sent = spark.sparkContext.broadcast(gram_filter(grams))
 
-    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Text with repeated grams. Copies within a batch become spans at
-        once: they keep their length but no text."""
-        bit_set, hot_grams = sent.value
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, seen = [], {}
-            for doc, data in sorted(texts_of(batch), key=lambda row: row[0]):
+            found = [np.empty((0, 5), np.int64)]
+            for doc, data in texts_of(batch):
                 gram, first, last = named_grams(data)
-                found = np.flatnonzero(marked(gram, bit_set))
-                if not len(found):
-                    continue
-                whole = data.tobytes()
-                is_hot = np.isin(gram[found], hot_grams)
-                for g, a, b, split in zip(gram[found].view(np.int64).tolist(), first[found].tolist(),
-                                          last[found].tolist(), is_hot.tolist()):
-                    for start, end in ((k, k + 1) for k in range(a, b + 1)) if split else ((a, b + 1),):
-                        part = whole[start:end + WINDOW - 1]
-                        # Equal parts of one document at one place are the same one.
-                        copy = seen.setdefault(part, (doc, start)) != (doc, start)
-                        key = int.from_bytes(hashlib.blake2b(part, digest_size=7).digest()) if split else g
-                        rows.append((key, doc, start, len(part), None if copy else part))
-            columns = list(zip(*rows)) or [[]] * 5
-            types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+                keep = marked(gram, sent.value)
+                if keep.any():
+                    gram, first, last = gram[keep], first[keep], last[keep]
+                    content = block_hashes(data, first, last)
+                    found.append(np.stack((gram.view(np.int64), content.view(np.int64), np.full(len(gram), doc),
+                                           first, last + WINDOW), axis=1))
+            yield block_batch(*settle_copies(np.concatenate(found)))
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Blocks come sorted by gram and content; the last one's copies may go on."""
+        rest = np.empty((0, 5), np.int64)
+        for batch in batches:
+            rows = np.stack([column.to_numpy(zero_copy_only=False) for column in batch.columns[:5]], axis=1)
+            done = batch.column(5).to_numpy(zero_copy_only=False)
+            yield block_batch(rows[done], np.ones(done.sum(), bool))
+            rows, copies = settle_copies(np.concatenate((rest, rows[~done])))
+            if len(rows):
+                # Only the earliest block of the last content has to wait.
+                waits = (rows[:, :2] == rows[-1, :2]).all(axis=1) & ~copies
+                yield block_batch(rows[~waits], copies[~waits])
+                rest = rows[waits]
+        yield block_batch(rest, np.zeros(len(rest), bool))
+
+    return stored(spark, docs.mapInArrow(find, BLOCK).repartition("gram", "content")
+                  .sortWithinPartitions("gram", "content", "doc_id", "start").mapInArrow(settle, BLOCK), "blocks")
+
+
+def repeated_spans(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``start`` and ``end`` of stretches of bytes to remove, which
+    may overlap. ``docs`` has ``doc_id`` (bigint) and ``text`` (binary)."""
+    blocks = repeated_blocks(spark, docs)
+    different = blocks.where("not settled")
+    shared = (different.groupBy("gram").count().where("count > 1")
+              .select("gram", (F.col("count") > HOT_BLOCKS).alias("hot")))
+    wanted = (different.join(shared, "gram").groupBy("doc_id")
+              .agg(F.collect_list(F.struct("gram", "start", "end", "hot")).alias("blocks"))
+              .withColumnRenamed("doc_id", "wanted_id"))
+
+    def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The texts of the wanted blocks; of hot grams each window by itself."""
+        for batch in batches:
+            rows = []
+            for doc, text, found in zip(*(column.to_pylist() for column in batch.columns)):
+                for block in found:
+                    start, end = block["start"], block["end"]
+                    if not block["hot"]:
+                        rows.append((block["gram"], doc, start, text[start:end]))
+                        continue
+                    for at in range(start, end - WINDOW + 1):
+                        part = text[at:at + WINDOW]
+                        key = int.from_bytes(hashlib.blake2b(part, digest_size=7).digest())
+                        rows.append((key, doc, at, part))
+            columns = list(zip(*rows)) or [[]] * 4
+            types = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
-                                             ["gram", "doc_id", "start", "length", "part"])
+                                             ["gram", "doc_id", "start", "part"])
 
     def settle(rows: list[tuple[int, int, bytes]]) -> Iterator[tuple[int, int, int]]:
-        """Spans of parts that hold all occurrences of their grams."""
+        """Spans of parts that hold all different blocks of their grams."""
         rows.sort(key=lambda row: row[:2])
-        first: dict[bytes, tuple[int, int]] = {}
-        for doc, start, part in rows:
-            if first.setdefault(part, (doc, start)) != (doc, start):
-                yield doc, start, start + len(part)
-        places = list(first.values())
-        for number, a, b in repeated_windows(list(first)) if first else ():
-            doc, start = places[number]
+        for number, a, b in repeated_windows([part for *_, part in rows]) if rows else ():
+            doc, start, _ = rows[number]
             yield doc, start + a, start + b
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -233,21 +294,20 @@ def repeated_spans(spark: SparkSession, docs: DataFrame) -> DataFrame:
         waiting, size, last = [], 0, None
         for batch in batches:
             spans = []
-            for gram, doc, start, length, part in zip(*(column.to_pylist() for column in batch.columns)):
-                if part is None:
-                    spans.append((doc, start, start + length))
-                    continue
-                if gram != last and size > SORT_BYTES // 2:
+            for gram, doc, start, part in zip(*(column.to_pylist() for column in batch.columns)):
+                if gram != last and size > SORT_BYTES // 4:
                     spans += settle(waiting)
                     waiting, size = [], 0
                 waiting.append((doc, start, part))
-                size, last = size + length + 1, gram
+                size, last = size + len(part) + 1, gram
             yield as_spans(spans)
         yield as_spans(list(settle(waiting)))
 
-    parts = docs.mapInArrow(stretches, "gram long, doc_id long, start long, length long, part binary")
-    return (parts.repartition("gram").sortWithinPartitions("gram")
-            .mapInArrow(sort, "doc_id long, start long, end long"))
+    parts = (docs.join(wanted, F.col("doc_id") == F.col("wanted_id")).select("doc_id", "text", "blocks")
+             .mapInArrow(take, "gram long, doc_id long, start long, part binary"))
+    sorted_out = (parts.repartition("gram").sortWithinPartitions("gram")
+                  .mapInArrow(sort, "doc_id long, start long, end long"))
+    return blocks.where("settled").select("doc_id", "start", "end").union(sorted_out)
 
 
 def as_spans(rows: list[tuple[int, int, int]]) -> pa.RecordBatch:
