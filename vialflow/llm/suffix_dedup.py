@@ -171,10 +171,11 @@ def repeated_grams(docs: DataFrame) -> DataFrame:
 
 
 def gram_filter(grams: DataFrame) -> np.ndarray:
-    """A bit set in which the first bits of every repeated gram are marked."""
+    """A bit set in which the last bits of every repeated gram are marked. (The
+    first ones decide which gram a window names, so they're mostly zero.)"""
     wanted = 8 * grams.count()
     bits = min(max(wanted.bit_length(), MIN_FILTER_BITS), MAX_FILTER_BITS)
-    cell = F.shiftrightunsigned("gram", 64 - bits)
+    cell = F.col("gram").bitwiseAND((1 << bits) - 1)
 
     def pack(_, frame: pd.DataFrame) -> pd.DataFrame:
         marks = np.zeros(1 << 16, np.uint8)
@@ -191,8 +192,7 @@ def gram_filter(grams: DataFrame) -> np.ndarray:
 
 
 def marked(grams: np.ndarray, bit_set: np.ndarray) -> np.ndarray:
-    shift = np.uint64(64 - (8 * len(bit_set)).bit_length() + 1)
-    cell = (grams >> shift).astype(np.int64)
+    cell = (grams & np.uint64(8 * len(bit_set) - 1)).astype(np.int64)
     return (bit_set[cell >> 3] >> (7 - (cell & 7)).astype(np.uint8)) & 1 == 1
 
 
@@ -248,7 +248,9 @@ def repeated_blocks(spark: SparkSession, docs: DataFrame) -> DataFrame:
                 rest = rows[waits]
         yield block_batch(rest, np.zeros(len(rest), bool))
 
-    return stored(spark, docs.mapInArrow(find, BLOCK).repartition("gram", "content")
+    # Settled blocks only pass through, so they needn't follow their content.
+    anywhere = F.when(F.col("settled"), F.col("doc_id"))
+    return stored(spark, docs.mapInArrow(find, BLOCK).repartition("gram", "content", anywhere)
                   .sortWithinPartitions("gram", "content", "doc_id", "start").mapInArrow(settle, BLOCK), "blocks")
 
 
