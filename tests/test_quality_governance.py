@@ -140,15 +140,18 @@ def test_governed_views_report_a_tag_that_cannot_apply(spark):
     sites = spark.createDataFrame([("S1", "PI-1")], "site_id string, principal_investigator string")
     events = spark.createDataFrame([("E1", "SAE", "18-29")],
                                    "event_id string, severity string, patient_age_band string")
-    outcome = governance.governed_views(spark, sites, events, member=False)
+    outcome = governance.governed_views(spark, sites, events, "usr_a", member=False)
+    governance.governed_views(spark, sites, events, "Usr_A", member=True)
     result = {(r["policy"], r["table_name"], r["column_name"]): r["applied"]
               for r in outcome.collect()}
     assert result[("mask", "dim_site", "principal_investigator")] is True
     assert result[("tag", "fact_batch_release", "qc_status")] is False
     assert len(result) == 6
-    assert spark.table("fact_adverse_event_governed").count() == 0
-    assert spark.table("dim_site_governed").first()["principal_investigator"] == "REDACTED"
-    assert spark.sql("SELECT mask_pi_name('PI-9', false)").first()[0] == "REDACTED"
+    # A later call for an admin leaves the other viewer's views as they are.
+    view = governance.viewer_view
+    assert spark.table(view("fact_adverse_event", "usr_a")).count() == 0
+    assert spark.table(view("dim_site", "usr_a")).first()["principal_investigator"] == "REDACTED"
+    assert spark.table(view("dim_site", "Usr_A")).first()["principal_investigator"] == "PI-1"
 
 
 def test_health_summary_after_one_suite_run_counts_its_failures(spark, sf_small):

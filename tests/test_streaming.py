@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 from vialflow.plans.entities import SHIPMENTS
+from vialflow.plans.refresh import register_bronze
 from vialflow.streaming.bronze import BronzeLocations, ingest_landing, read_bronze
 from vialflow.streaming.silver import (SilverLocations, conform_stream,
                                        read_rule_metrics, read_silver)
@@ -91,3 +92,25 @@ def test_two_runs_restart_new_column_and_repeated_keys(spark, tmp_path):
                for r in read_rule_metrics(spark, silver).collect()}
     assert metrics["positive_quantity"] == (2, 2)
     assert metrics["valid_ids"] == (4, 0)
+
+
+def test_old_files_odd_names_and_later_columns_all_arrive(spark, tmp_path):
+    """A backfilled file far older than the newest one is ingested, names that
+    look like patterns or need encoding are kept, and the registered table has
+    every declared column before any file carries it."""
+    landing = str(tmp_path / "landing")
+    bronze, silver = locations(str(tmp_path / "wh"))
+    row = "B1,DC001,SITE1,2025-05-30,2025-06-01,5,Atlas,False"
+    land(landing, "2025/07/02/new.csv", [OLD_HEADER, f"S1,{row}"], dt.datetime(2025, 7, 2))
+    run(spark, landing, bronze, silver)
+    table = register_bronze(spark, SHIPMENTS, bronze)
+    assert spark.sql(f"SELECT tracking_no FROM {table}").first()["tracking_no"] is None
+    names = ["2025/06/01/back fill+1.csv", "2025/07/03/part[1]{a}.csv"]
+    land(landing, names[0], [OLD_HEADER, f"S2,{row}"], dt.datetime(2025, 6, 1))
+    land(landing, names[1], [NEW_HEADER, f"S3,{row},T9"], dt.datetime(2025, 7, 3))
+    run(spark, landing, bronze, silver)
+    register_bronze(spark, SHIPMENTS, bronze)
+    found = {r["shipment_id"]: (r["_source_file"], r["tracking_no"]) for r in spark.table(table).collect()}
+    assert found["S2"] == ("shipments/" + names[0], None)
+    assert found["S3"] == ("shipments/" + names[1], "T9")
+    assert set(silver_rows(spark, silver)) == {"S1", "S2", "S3"}

@@ -18,7 +18,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("source_dir")
     run.add_argument("--show", type=int, default=0, help="print the first N rows")
     run.add_argument("--out", help="write the result as Parquet to this path")
-    run.add_argument("--master", default="local[*]")
+    run.add_argument("--master", help="Spark master; by default the session's own")
+    run.add_argument("--partitions", type=int, help="number of shuffle partitions")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -28,7 +29,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
 
     from ..session import build_session
-    spark = build_session(args.master)
+    spark = build_session(args.master, args.partitions)
     result = JOBS[args.name](spark, args.source_dir)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

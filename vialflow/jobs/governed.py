@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators.governance import (ADMIN_GROUP, DEFAULT_TAGS, column_mask,
                                     governed_views as apply_policies,
                                     is_member, list_tags, row_filter,
-                                    tag_columns)
+                                    serve_to_viewer, tag_columns)
 from ..plans.model import Layers
 from ..plans.publish import export_tables
 from ..session import scratch_path
@@ -19,15 +19,17 @@ def column_mask_view(spark: SparkSession, source_dir: str,
     """The site dimension as ``viewer`` sees it: investigator shown to admins,
     ``REDACTED`` to everyone else."""
     layers = Layers(spark, source_dir)
-    return column_mask(layers.dim_site(), is_member(layers.group_members(), viewer, ADMIN_GROUP))
+    masked = column_mask(layers.dim_site(), is_member(layers.group_members(), viewer, ADMIN_GROUP))
+    return serve_to_viewer(masked, "dim_site", viewer)
 
 
 def row_filter_view(spark: SparkSession, source_dir: str,
                     viewer: str = DEFAULT_VIEWER) -> DataFrame:
     """The adverse event fact as ``viewer`` sees it: SAE rows only for admins."""
     layers = Layers(spark, source_dir)
-    return row_filter(layers.fact_adverse_event(),
-                      is_member(layers.group_members(), viewer, ADMIN_GROUP))
+    visible = row_filter(layers.fact_adverse_event(),
+                         is_member(layers.group_members(), viewer, ADMIN_GROUP))
+    return serve_to_viewer(visible, "fact_adverse_event", viewer)
 
 
 def tagged_tables(layers: Layers) -> dict[str, DataFrame]:
@@ -54,7 +56,7 @@ def governed_views(spark: SparkSession, source_dir: str,
     report the outcome of each policy."""
     layers = Layers(spark, source_dir)
     member = is_member(layers.group_members(), viewer, ADMIN_GROUP)
-    return apply_policies(spark, layers.dim_site(), layers.fact_adverse_event(), member,
+    return apply_policies(spark, layers.dim_site(), layers.fact_adverse_event(), viewer, member,
                           extra_tagged={"fact_batch_release": layers.fact_batch_release()})
 
 

@@ -77,7 +77,7 @@ def dq_freshness(spark: SparkSession, source_dir: str,
 def run_suite(layers: Layers, log_path: str, run_ts: dt.datetime | None = None) -> dt.datetime:
     """Run the 25 checks once, stamp them with one run time and append them
     to the log at ``log_path``. Returns the run time."""
-    run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
     results = quality.stamp_run(quality.run_checks(check_inputs(layers, stored=True)), run_ts)
     quality.append_log(results, log_path)
     return run_ts
@@ -96,7 +96,7 @@ def dq_results_log(spark: SparkSession, source_dir: str) -> DataFrame:
     layers = Layers(spark, source_dir)
     log_path = scratch_path(spark, "dq-results")
     first = run_suite(layers, log_path)
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    now = dt.datetime.now(dt.timezone.utc)
     run_suite(layers, log_path, max(now, first + dt.timedelta(microseconds=1)))
     return quality.read_log(spark, log_path).select(*quality.LOG_COLUMNS)
 

@@ -80,13 +80,19 @@ def row_filter(df: DataFrame, member: bool, column: str = "severity",
     return df.filter(F.col(column).isNotNull() & (F.col(column) != F.lit(hidden_value)))
 
 
-def register_policy_functions(spark: SparkSession) -> None:
-    """Offer the mask and filter to SQL users as functions taking membership."""
-    spark.sql(f"""CREATE OR REPLACE TEMPORARY FUNCTION mask_pi_name(pi STRING, is_admin BOOLEAN)
-        RETURNS STRING RETURN CASE WHEN is_admin THEN pi ELSE '{MASKED_VALUE}' END""")
-    spark.sql(f"""CREATE OR REPLACE TEMPORARY FUNCTION restrict_sae_rows(severity STRING,
-        is_admin BOOLEAN) RETURNS BOOLEAN
-        RETURN is_admin OR (severity IS NOT NULL AND severity != '{SERIOUS_SEVERITY}')""")
+def viewer_view(table_name: str, viewer: str) -> str:
+    """Name of the view that serves ``table_name`` to ``viewer``. Characters
+    that names can't hold are written as their code points, so no two viewers
+    ever share a view (upper case too, since names ignore case)."""
+    own = "".join(c if c in "abcdefghijklmnopqrstuvwxyz0123456789" else f"_{ord(c):x}_" for c in viewer)
+    return f"{table_name}_for_{own}"
+
+
+def serve_to_viewer(df: DataFrame, table_name: str, viewer: str) -> DataFrame:
+    """Create or replace the viewer's own view of a table and read it."""
+    name = viewer_view(table_name, viewer)
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)
 
 
 def tag_columns(df: DataFrame, table_name: str,
@@ -131,11 +137,11 @@ OUTCOME_SCHEMA = StructType([StructField("policy", StringType(), False),
 
 
 def governed_views(spark: SparkSession, dim_site: DataFrame, fact_adverse_event: DataFrame,
-                   member: bool, extra_tagged: dict[str, DataFrame] | None = None,
-                   tags: Sequence[ColumnTag] = DEFAULT_TAGS,
-                   view_suffix: str = "_governed") -> DataFrame:
-    """Create the viewer's views of the site dimension (masked) and the event
-    fact (row-filtered), attach the tags, and report each policy's outcome.
+                   viewer: str, member: bool, extra_tagged: dict[str, DataFrame] | None = None,
+                   tags: Sequence[ColumnTag] = DEFAULT_TAGS) -> DataFrame:
+    """Create the viewer's own views of the site dimension (masked), the event
+    fact (row-filtered) and the other tagged tables, attach the tags to them,
+    and report each policy's outcome.
 
     A mask or filter that cannot apply raises; a tag that cannot apply is
     reported with ``applied`` false.
@@ -155,7 +161,6 @@ def governed_views(spark: SparkSession, dim_site: DataFrame, fact_adverse_event:
             outcomes.append(("tag", tag.table_name, tag.column_name, True))
         except PolicyError:
             outcomes.append(("tag", tag.table_name, tag.column_name, False))
-    register_policy_functions(spark)
-    tables["dim_site"].createOrReplaceTempView(f"dim_site{view_suffix}")
-    tables["fact_adverse_event"].createOrReplaceTempView(f"fact_adverse_event{view_suffix}")
+    for table_name, table in tables.items():
+        serve_to_viewer(table, table_name, viewer)
     return spark.createDataFrame(outcomes, OUTCOME_SCHEMA)

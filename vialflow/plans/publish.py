@@ -121,15 +121,23 @@ def qualified(name: str, schema: str = DEFAULT_SCHEMA) -> str:
 
 def register_table(spark: SparkSession, name: str, path: str, comment: str = "",
                    properties: Mapping[str, str] | None = None,
-                   schema: str = DEFAULT_SCHEMA) -> str:
+                   schema: str = DEFAULT_SCHEMA, columns: StructType | None = None) -> str:
     """Register (or re-register) a named table over a Parquet folder with a
-    comment and table properties such as ``quality``; returns its full name."""
+    comment and table properties such as ``quality``; returns its full name.
+
+    ``columns`` lists the table's columns where single files may lack some (a
+    column ``batch`` is then the partition); by default the files tell them.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS spark_catalog.{schema}")
     full = qualified(name, schema)
     props = ", ".join(f"'{k}' = '{v}'" for k, v in (properties or {}).items())
     spark.sql(f"DROP TABLE IF EXISTS {full}")
     comment_sql = comment.replace("'", "\\'")
-    spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{path}' "
+    listed = ""
+    if columns is not None:
+        listed = "(" + ", ".join(f"`{c.name}` {c.dataType.simpleString()}" for c in columns) + ")"
+    parted = " PARTITIONED BY (batch)" if columns is not None and "batch" in columns.names else ""
+    spark.sql(f"CREATE TABLE {full} {listed} USING parquet{parted} LOCATION '{path}' "
               f"COMMENT '{comment_sql}'" + (f" TBLPROPERTIES ({props})" if props else ""))
     # A folder written in partitions (such as the per-batch folders of the
     # streams) is registered without them; list them once so reads see rows.

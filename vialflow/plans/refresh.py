@@ -28,7 +28,7 @@ from pyspark.sql.types import (BooleanType, LongType, StringType, StructField,
                                StructType)
 
 from ..operators import governance, quality
-from ..streaming.bronze import (BronzeLocations, await_queries, read_bronze,
+from ..streaming.bronze import (BronzeLocations, await_queries, bronze_schema, read_bronze,
                                start_ingest)
 from ..streaming.silver import SilverLocations, read_silver, start_conform
 from . import publish
@@ -81,7 +81,8 @@ def run_streams(spark: SparkSession, landing_root: str, warehouse: Warehouse,
     if not register:
         return
     tables = [(spec.bronze_table, warehouse.bronze(spec).table,
-               f"Raw {spec.description.lower()}", {"quality": "bronze"}) for spec in ENTITIES]
+               f"Raw {spec.description.lower()}", {"quality": "bronze"}, publish.DEFAULT_SCHEMA,
+               bronze_schema(spark, spec, warehouse.bronze(spec))) for spec in ENTITIES]
     tables += [(spec.silver_table, warehouse.silver(spec).table,
                 f"Conformed {spec.description.lower()}", {"quality": "silver"})
                for spec in ENTITIES]
@@ -92,14 +93,21 @@ def run_streams(spark: SparkSession, landing_root: str, warehouse: Warehouse,
         list(pool.map(lambda t: publish.register_table(spark, *t), tables))
 
 
+def register_bronze(spark: SparkSession, spec: EntitySpec, locations: BronzeLocations) -> str:
+    """Register an entity's bronze table with all its columns, also those that
+    no file or only later files carry; returns its full name."""
+    return publish.register_table(spark, spec.bronze_table, locations.table,
+                                  f"Raw {spec.description.lower()}", {"quality": "bronze"},
+                                  columns=bronze_schema(spark, spec, locations))
+
+
 def run_entity_streams(spark: SparkSession, spec: EntitySpec, landing_root: str,
                        warehouse: Warehouse) -> DataFrame:
     """One incremental run of a single entity: its bronze stream, then its
     silver stream, both registered with comment and ``quality`` property.
     Returns the stored silver table."""
     await_queries([start_ingest(spark, spec, landing_root, warehouse.bronze(spec))])
-    publish.register_table(spark, spec.bronze_table, warehouse.bronze(spec).table,
-                           f"Raw {spec.description.lower()}", {"quality": "bronze"})
+    register_bronze(spark, spec, warehouse.bronze(spec))
     await_queries([start_conform(spark, spec, warehouse.bronze(spec), warehouse.silver(spec))])
     name = publish.register_table(spark, spec.silver_table, warehouse.silver(spec).table,
                                   f"Conformed {spec.description.lower()}", {"quality": "silver"})
@@ -116,7 +124,8 @@ def build_gold(spark: SparkSession, warehouse: Warehouse) -> dict[str, DataFrame
     """Rebuild and store the eleven gold tables (written concurrently, each
     its own Spark job); returns them as stored."""
     layers = stored_layers(spark, warehouse)
-    plans = {name: layers.gold_table(name) for name in GOLD_TABLES}
+    # Classification tags are stored with the columns and so reach every copy.
+    plans = {name: governance.tag_columns(layers.gold_table(name), name) for name in GOLD_TABLES}
     publish.write_tables({name: (df, warehouse.gold(name)) for name, df in plans.items()})
     return {name: spark.table(publish.register_table(spark, name, warehouse.gold(name),
                                                      f"Gold table {name}"))
@@ -143,17 +152,19 @@ def full_refresh(spark: SparkSession, landing_root: str, warehouse_root: str,
     counts = {row["table_name"]: row["row_count"] for row in publish.count_rows(
         spark, {name: warehouse.gold(name) for name in GOLD_TABLES}).collect()}
 
-    run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
     checks = quality.run_checks(check_tables(spark, warehouse, gold))
     quality.append_log(quality.stamp_run(checks, run_ts), warehouse.results_log)
+    publish.register_table(spark, "dq_results", warehouse.results_log, "Results of all table checks")
     log = quality.read_log(spark, warehouse.results_log)
     quality.enforce_gate(quality.gate(log))
 
     member = governance.is_member(group_members, viewer)
-    governance.governed_views(spark, gold["dim_site"], gold["fact_adverse_event"], member,
+    governance.governed_views(spark, gold["dim_site"], gold["fact_adverse_event"], viewer, member,
                               extra_tagged={"fact_batch_release": gold["fact_batch_release"]})
     publish.export_tables(spark, gold, export_root)
-    publish.register_external_tables(spark, export_root, list(GOLD_TABLES), export_schema)
     exported = bool(export_root)
+    if exported:
+        publish.register_external_tables(spark, export_root, list(GOLD_TABLES), export_schema)
     return spark.createDataFrame([(n, int(counts[n]), exported) for n in GOLD_TABLES],
                                  RUN_SCHEMA)

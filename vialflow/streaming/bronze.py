@@ -38,6 +38,10 @@ from ..sources.landing import read_csv_text, read_headers, split_header
 # arrive at once (a backlog is then ingested over several batches).
 FILES_PER_TRIGGER = 10_000
 
+# A file stream skips files older than its newest one by more than this span
+# (a week by default). Backfills keep old timestamps, so no age is too old.
+MAX_FILE_AGE = "36500d"
+
 BINARY_FILE_SCHEMA = StructType([StructField("path", StringType(), False),
                                  StructField("modificationTime", TimestampType(), False),
                                  StructField("length", LongType(), False),
@@ -96,7 +100,9 @@ class SchemaTracker:
 def relative_path(path_col, root: str):
     """Path of a file below ``root`` (``<entity>/<yyyy>/<mm>/<dd>/<name>``)."""
     marker = "/" + root.split(":", 1)[-1].strip("/") + "/"
-    return F.substring_index(path_col, marker, -1)
+    # File metadata gives paths as URIs, in which only a plus sign is literal.
+    plain = F.url_decode(F.replace(path_col, F.lit("+"), F.lit("%2B")))
+    return F.substring_index(plain, marker, -1)
 
 
 def _qualified(spark: SparkSession, path: str) -> str:
@@ -152,7 +158,7 @@ def start_ingest(spark: SparkSession, spec: EntitySpec, landing_root: str,
     that a very large file is split across tasks."""
     landing_root = _qualified(spark, landing_root)
     reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-              .option("recursiveFileLookup", "true"))
+              .option("recursiveFileLookup", "true").option("maxFileAge", MAX_FILE_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     files = reader.load(f"{landing_root.rstrip('/')}/{spec.name}").select("path",
@@ -194,18 +200,22 @@ def ingest_landing(spark: SparkSession, spec: EntitySpec, landing_root: str,
                                 multi_line)])
 
 
+def bronze_columns(spark: SparkSession, spec: EntitySpec, locations: BronzeLocations) -> list[str]:
+    """The declared columns of the entity, then those that later files added."""
+    tracked = SchemaTracker(spark, locations.schema_file, []).load()
+    return spec.column_names + [c for c in tracked if c not in spec.column_names]
+
+
 def read_bronze(spark: SparkSession, spec: EntitySpec, locations: BronzeLocations) -> DataFrame:
-    """The bronze table: tracked columns as text, then ingest time and file."""
-    columns = SchemaTracker(spark, locations.schema_file, spec.column_names).load()
-    if not columns:
-        columns = spec.column_names
+    """The bronze table: its columns as text, then ingest time and file."""
+    columns = bronze_columns(spark, spec, locations)
     df = spark.read.option("mergeSchema", "true").parquet(locations.table)
     return df.select(*[F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c)
                        for c in columns], INGESTED_TS, SOURCE_FILE)
 
 
 def bronze_schema(spark: SparkSession, spec: EntitySpec, locations: BronzeLocations) -> StructType:
-    columns = SchemaTracker(spark, locations.schema_file, spec.column_names).load()
+    columns = bronze_columns(spark, spec, locations)
     return StructType([StructField(c, StringType(), True) for c in columns]
                       + [StructField(INGESTED_TS, TimestampType(), True),
                          StructField(SOURCE_FILE, StringType(), True),

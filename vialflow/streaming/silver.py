@@ -26,7 +26,7 @@ from ..operators.conform import (align_columns, conform_first_arrivals,
                                  conform_types, expectation_metrics,
                                  first_per_key)
 from ..plans.entities import INGESTED_TS, SOURCE_FILE, EntitySpec
-from .bronze import BronzeLocations, await_queries, bronze_schema
+from .bronze import MAX_FILE_AGE, BronzeLocations, await_queries, bronze_schema
 
 
 @dataclass
@@ -93,7 +93,8 @@ def start_conform(spark: SparkSession, spec: EntitySpec, bronze: BronzeLocations
     themselves follow arrival order, and the bronze file cap bounds them.
     """
     source = (spark.readStream.schema(bronze_schema(spark, spec, bronze))
-              .option("mergeSchema", "true").parquet(bronze.table))
+              .option("mergeSchema", "true").option("maxFileAge", MAX_FILE_AGE)
+              .parquet(bronze.table))
     query = (source.writeStream
              .foreachBatch(lambda df, batch_id: conform_batch(spark, df, batch_id, spec,
                                                               locations))
