@@ -177,7 +177,7 @@ def gram_filter(grams: DataFrame) -> np.ndarray:
     bits = min(max(wanted.bit_length(), MIN_FILTER_BITS), MAX_FILTER_BITS)
     cell = F.col("gram").bitwiseAND((1 << bits) - 1)
 
-    def pack(_, frame: pd.DataFrame) -> pd.DataFrame:
+    def pack(frame: pd.DataFrame) -> pd.DataFrame:
         marks = np.zeros(1 << 16, np.uint8)
         marks[frame["cell"].to_numpy() & 0xFFFF] = 1
         return pd.DataFrame({"block": [int(frame["cell"].iloc[0]) >> 16],
