@@ -2,13 +2,14 @@
 and the raw and typed scans of landed folders."""
 
 import os
+import shutil
 
 import pytest
 
 from compare import normalize
-from vialflow.jobs import publishing, scans
+from vialflow.jobs import governed, publishing, scans
 from vialflow.plans import publish
-from vialflow.plans.entities import BATCHES
+from vialflow.plans.entities import BATCHES, BY_NAME
 from vialflow.sources import landing
 
 
@@ -40,15 +41,20 @@ def test_typed_scans_filter_by_extension_and_refuse_empty(spark, tmp_path):
     (folder / "old_extract").write_text(f"{header}\nB1,P1,2024-01-01,2026-01-01,5,Released,\n")
     (folder / "new.csv").write_text(f"{header}\nB2,P1,2024-02-30,x, 7 ,Rejected,\n")
     base = str(tmp_path / "drug_batches")
-    typed = scans.csv_typed_scan(spark, base).collect()
+    typed = landing.read_typed_csv(spark, base, BATCHES).collect()
     assert [(r["batch_id"], r["manufacture_date"], r["batch_size_units"]) for r in typed] == [
         ("B2", None, 7)]
-    assert scans.csv_extensionless_scan(spark, base).count() == 2
+    assert landing.read_typed_csv(spark, base, BATCHES, glob=None).count() == 2
     empty = tmp_path / "nothing"
     empty.mkdir()
     with pytest.raises(landing.NoMatchingFilesError):
-        scans.csv_typed_scan(spark, str(empty))
-    assert scans.csv_typed_scan(spark, str(empty), allow_empty=True).count() == 0
+        landing.read_typed_csv(spark, str(empty), BATCHES)
+    assert landing.read_typed_csv(spark, str(empty), BATCHES, allow_empty=True).count() == 0
+    # The same over landing tables: a table without any .csv file is an error.
+    (spark.createDataFrame([("B1", "old_extract")], "batch_id string, landed_file string")
+     .write.parquet(str(tmp_path / "drug_batches.parquet")))
+    with pytest.raises(landing.NoMatchingFilesError):
+        scans.csv_typed_scan(spark, str(tmp_path))
 
 
 def test_json_raw_scan_keeps_lines_and_skips_partial_uploads(spark, tmp_path):
@@ -58,7 +64,7 @@ def test_json_raw_scan_keeps_lines_and_skips_partial_uploads(spark, tmp_path):
     (folder / "a.json").write_text('{"registry_id":"R1"}\n\n{"registry_id":"R2", "ti\n'
                                    '{"summary":"日本語"}\n', encoding="utf-8")
     (folder / "b.json.tmp").write_text('{"registry_id":"R3"}\n')
-    docs = sorted(r["doc"] for r in scans.json_lines_raw_scan(
+    docs = sorted(r["doc"] for r in landing.read_json_lines_raw(
         spark, str(tmp_path / "clinical_registry")).collect())
     assert docs == sorted(['{"registry_id":"R1"}', "", '{"registry_id":"R2", "ti',
                            '{"summary":"日本語"}'])
@@ -86,10 +92,18 @@ def test_export_round_trip_register_and_views(spark, sf_small, tmp_path):
     assert views == counts
 
 
-def test_export_skips_empty_root_and_refuses_overlap(spark, sf_small):
-    assert publishing.export_tables(spark, sf_small, "").count() == 0
-    with pytest.raises(publish.ExportTargetError):
-        publishing.export_tables(spark, sf_small, sf_small)
+def test_export_skips_empty_root_and_refuses_overlap(spark, sf_small, tmp_path):
+    # A copy, so that a missing refusal can't write next to the real tables.
+    source = str(tmp_path / "tables")
+    os.mkdir(source)
+    for name in (*BY_NAME, "group_members"):
+        shutil.copyfile(f"{sf_small}/{name}.parquet", f"{source}/{name}.parquet")
+    before = sorted(os.listdir(source))
+    assert publishing.export_tables(spark, source, "").count() == 0
+    for export in (publishing.export_tables, lambda *args: governed.governed_export(*args[:2], root=args[2])):
+        with pytest.raises(publish.ExportTargetError):
+            export(spark, source, source)
+    assert sorted(os.listdir(source)) == before
 
 
 def test_registered_table_over_partition_folders_reads_every_row(spark, tmp_path):

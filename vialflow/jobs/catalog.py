@@ -9,18 +9,26 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import analytics, conformed, governed, publishing, quality, scans, star
+from . import analytics, audit, conformed, governed, publishing, quality, scans, star, streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 JOBS: dict[str, Job] = {
-    "silver_clinical_trial_sites": conformed.silver_clinical_trial_sites,
-    "silver_drug_products": conformed.silver_drug_products,
-    "silver_distribution_centers": conformed.silver_distribution_centers,
-    "silver_drug_batches": conformed.silver_drug_batches,
-    "silver_shipments": conformed.silver_shipments,
-    "silver_adverse_events": conformed.silver_adverse_events,
-    "silver_inventory_snapshots": conformed.silver_inventory_snapshots,
+    "bronze_clinical_trial_sites": streams.bronze_clinical_trial_sites,
+    "bronze_drug_products": streams.bronze_drug_products,
+    "bronze_distribution_centers": streams.bronze_distribution_centers,
+    "bronze_drug_batches": streams.bronze_drug_batches,
+    "bronze_shipments": streams.bronze_shipments,
+    "bronze_adverse_events": streams.bronze_adverse_events,
+    "bronze_inventory_snapshots": streams.bronze_inventory_snapshots,
+    "silver_clinical_trial_sites": streams.silver_clinical_trial_sites,
+    "silver_drug_products": streams.silver_drug_products,
+    "silver_distribution_centers": streams.silver_distribution_centers,
+    "silver_drug_batches": streams.silver_drug_batches,
+    "silver_shipments": streams.silver_shipments,
+    "silver_adverse_events": streams.silver_adverse_events,
+    "silver_inventory_snapshots": streams.silver_inventory_snapshots,
+    "silver_rule_metrics_stream": streams.silver_rule_metrics_stream,
     "dedup_by_key": conformed.dedup_by_key,
     "expectation_metrics": conformed.expectation_metrics,
     "dim_date": star.dim_date,
@@ -60,14 +68,26 @@ JOBS: dict[str, Job] = {
     "dq_suite": quality.dq_suite,
     "dq_results_log": quality.dq_results_log,
     "dq_gate": quality.dq_gate,
+    "dq_freshness_max_age": quality.dq_freshness_max_age,
+    "dq_monthly_history": quality.dq_monthly_history,
     "run_health_summary": quality.run_health_summary,
     "column_mask": governed.column_mask_view,
     "row_filter": governed.row_filter_view,
     "column_tags": governed.column_tags,
     "governed_views": governed.governed_views,
     "governed_export": governed.governed_export,
+    "landing_reconciliation": audit.landing_reconciliation,
+    "record_change_log": audit.record_change_log,
+    "gold_source_trace": audit.gold_source_trace,
+    "batch_site_trace": audit.batch_site_trace,
+    "registry_site_crossref": audit.registry_site_crossref,
     "csv_landing_sink": scans.csv_landing_sink,
+    "csv_typed_scan": scans.csv_typed_scan,
+    "csv_extensionless_scan": scans.csv_extensionless_scan,
+    "json_lines_raw_scan": scans.json_lines_raw_scan,
     "export_tables": publishing.export_tables,
     "register_external_table": publishing.register_external_table,
     "serving_views": publishing.serving_views,
+    "gold_data_dictionary": publishing.gold_data_dictionary,
+    "full_refresh": streams.full_refresh_job,
 }

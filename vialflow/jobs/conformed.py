@@ -12,51 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.conform import expectation_metrics as rule_metrics
 from ..operators.conform import first_per_key
-from ..plans.entities import (ADVERSE_EVENTS, BATCHES, DISTRIBUTION_CENTERS,
-                              ENTITIES, INVENTORY, LANDED_FILE, LANDED_TS,
-                              PRODUCTS, SHIPMENTS, SITES)
+from ..plans.entities import ENTITIES, LANDED_FILE, LANDED_TS, SHIPMENTS
 from ..plans.model import Layers
 
 
-def silver_clinical_trial_sites(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Trial sites: one typed row per site_id (first arrival) with audit columns."""
-    return Layers(spark, source_dir).silver(SITES.name)
-
-
-def silver_drug_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Products: one typed row per product_id (first arrival) with audit columns."""
-    return Layers(spark, source_dir).silver(PRODUCTS.name)
-
-
-def silver_distribution_centers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Distribution centres: one typed row per dc_id (first arrival) with audit columns."""
-    return Layers(spark, source_dir).silver(DISTRIBUTION_CENTERS.name)
-
-
-def silver_drug_batches(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Batches: first arrival per batch_id, typed, invalid ids and statuses
-    dropped, expiry-before-manufacture flagged in ``_warnings``."""
-    return Layers(spark, source_dir).silver(BATCHES.name)
-
-
-def silver_shipments(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Shipments: first arrival per shipment_id, typed, rows without ids or
-    with a non-positive quantity dropped, early receipts flagged."""
-    return Layers(spark, source_dir).silver(SHIPMENTS.name)
-
-
-def silver_adverse_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Adverse events: first arrival per event_id, typed, rows without an id
-    or with an unknown severity dropped."""
-    return Layers(spark, source_dir).silver(ADVERSE_EVENTS.name)
-
-
-def silver_inventory_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Inventory: first arrival per (snapshot_date, dc_id, product_id) as
-    landed text, typed, negative stock dropped."""
-    return Layers(spark, source_dir).silver(INVENTORY.name)
-
-
 def dedup_by_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """All landed shipments reduced to their first arrival per shipment_id,
     landed columns unchanged (deterministic and idempotent)."""

@@ -12,6 +12,7 @@ from ..plans.model import Layers
 from ..plans.publish import export_tables
 from ..session import scratch_path
 from .analytics import DEFAULT_VIEWER
+from .publishing import gold_tables, refuse_overlap
 
 
 def column_mask_view(spark: SparkSession, source_dir: str,
@@ -67,7 +68,9 @@ def governed_export(spark: SparkSession, source_dir: str,
     and the event row filter are applied before writing."""
     layers = Layers(spark, source_dir)
     member = is_member(layers.group_members(), viewer, ADMIN_GROUP)
-    tables = layers.gold_tables()
+    root = root or scratch_path(spark, "governed-export")
+    refuse_overlap(layers, root)
+    tables = gold_tables(layers)
     tables["dim_site"] = column_mask(tables["dim_site"], member)
     tables["fact_adverse_event"] = row_filter(tables["fact_adverse_event"], member)
-    return export_tables(spark, tables, root or scratch_path(spark, "governed-export"))
+    return export_tables(spark, tables, root)

@@ -2,18 +2,37 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..plans import publish
+from ..plans.entities import ENTITIES
 from ..plans.gold import GOLD_TABLES
 from ..plans.model import Layers
+from ..plans.refresh import build_gold
 from ..session import scratch_path
+from .quality import run_suite
+
+
+def refuse_overlap(layers: Layers, root: str) -> None:
+    """Raise if an export to ``root`` could touch the landing tables."""
+    publish.check_target(root, {spec.name: layers.landing(spec.name) for spec in ENTITIES})
+
+
+def gold_tables(layers: Layers) -> dict[str, DataFrame]:
+    """The eleven gold tables, built and stored below the shared folder."""
+    folder = scratch_path(layers.spark, "gold")
+    return build_gold(layers.spark, layers, lambda name: f"{folder}/{name}")
 
 
 def export_gold(spark: SparkSession, source_dir: str, root: str | None = None) -> tuple[str, DataFrame]:
     layers = Layers(spark, source_dir)
     root = scratch_path(spark, "gold-export") if root is None else root
-    return root, publish.export_tables(spark, layers.gold_tables(), root)
+    if not root:
+        return root, publish.export_tables(spark, {}, root)
+    refuse_overlap(layers, root)
+    return root, publish.export_tables(spark, gold_tables(layers), root)
 
 
 def export_tables(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -32,6 +51,18 @@ def register_external_table(spark: SparkSession, source_dir: str,
     return publish.register_external_tables(spark, root, list(GOLD_TABLES), schema)
 
 
+def gold_data_dictionary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every column of the gold tables and the check log with type, tag and
+    missing values, read back from the named tables."""
+    layers = Layers(spark, source_dir)
+    gold_tables(layers)
+    log_path = scratch_path(spark, "dq-results")
+    run_suite(layers, log_path)
+    publish.register_table(spark, "dq_results", log_path, "Results of all table checks")
+    return reduce(DataFrame.unionByName, [publish.describe_columns(spark, name)
+                                          for name in (*GOLD_TABLES, "dq_results")])
+
+
 def serving_views(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export the gold tables, then expose each as a SQL view over its files."""
     root, counts = export_gold(spark, source_dir)

@@ -13,11 +13,11 @@ join, so the join moves one row per distinct key rather than per row.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, LongType, StringType, StructField,
                                StructType, TimestampType)
@@ -107,20 +107,21 @@ def utc_text(ts: Column) -> Column:
 
 def freshness(bronze: DataFrame, table_name: str, ts_column: str = "_ingested_ts",
               max_age_days: float | None = None,
-              now: dt.datetime | None = None) -> DataFrame:
+              now: dt.datetime | None = None, check: str = "has_data") -> DataFrame:
     """The table holds ingested data: its latest ingest time is not NULL.
 
     With ``max_age_days`` the latest ingest must also be no older than that
-    many days before ``now`` (the run time). An empty table fails.
+    many times 24 hours before ``now`` (the run time). An empty table fails.
     """
     latest = bronze.agg(F.max(ts_column).alias("_max"))
     passed = F.col("_max").isNotNull()
     if max_age_days is not None:
         reference = F.lit(now) if now is not None else F.current_timestamp()
-        oldest = reference - F.make_dt_interval(secs=F.lit(float(max_age_days) * 86400.0))
-        passed = passed & (F.col("_max") >= oldest)
+        # In microseconds, since a day of a session's time zone may have 23 hours.
+        oldest = F.unix_micros(reference) - int(max_age_days * 86_400_000_000)
+        passed = passed & (F.unix_micros("_max") >= oldest)
     return latest.select(
-        F.lit("freshness:has_data").alias("check_name"),
+        F.lit(f"freshness:{check}").alias("check_name"),
         F.lit(table_name).alias("table_name"),
         F.coalesce(passed, F.lit(False)).alias("passed"),
         F.concat(F.lit(f"max {ts_column}="), F.coalesce(utc_text(F.col("_max")), F.lit("None")))
@@ -179,6 +180,67 @@ def run_checks(tables: dict[str, DataFrame], suite: SuiteSpec = DEFAULT_SUITE,
     return reduce(DataFrame.unionByName, parts)
 
 
+CHECK_KEYS = ["check_name", "table_name"]
+AS_OF = "as_of"
+
+
+def monthly_changes(tables: Mapping[str, DataFrame], suite: SuiteSpec = DEFAULT_SUITE) -> DataFrame:
+    """By how many rows each check's failures change (``change``) at each month
+    end (``as_of``).
+
+    Every table carries ``as_of``, the first month end that its row is part of.
+    Rows only ever arrive, so the state of all months follows from one pass:
+    a row that fails adds one when it arrives, and an orphan's late parent
+    takes it away again when that one arrives.
+    """
+    def named(check: str, table: str) -> list[Column]:
+        return [F.lit(check).alias("check_name"), F.lit(table).alias("table_name")]
+
+    parts = []
+    for table, columns in suite.required.items():
+        nulls = tables[table].groupBy(AS_OF).agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
+        parts += [nulls.select(*named(f"completeness:{c}", table), AS_OF, F.col(c).alias("change")) for c in columns]
+    for table, key in suite.keys.items():
+        per_key = tables[table].groupBy(key, AS_OF).agg(F.count("*").alias("rows"))
+        first = per_key.groupBy(key).agg(F.min(AS_OF).alias(AS_OF), F.lit(-1).cast("bigint").alias("rows"))
+        parts.append(per_key.unionByName(first).select(*named(f"uniqueness:{key}", table), AS_OF,
+                                                       F.col("rows").alias("change")))
+    for child, fk, parent, pk in suite.foreign_keys:
+        rows = tables[child].groupBy(F.col(fk).alias("_fk"), AS_OF).agg(F.count("*").alias("rows"))
+        known = tables[parent].groupBy(F.col(pk).alias("_pk")).agg(F.min(AS_OF).alias("_from"))
+        late = F.col("_from") > F.col(AS_OF)
+        changes = F.when(F.col("_from").isNull(), F.array(F.struct(AS_OF, F.col("rows").alias("change")))).when(
+            late, F.array(F.struct(AS_OF, F.col("rows").alias("change")),
+                          F.struct(F.col("_from").alias(AS_OF), (-F.col("rows")).alias("change"))))
+        parts.append(rows.join(known, F.col("_fk") == F.col("_pk"), "left").select(
+            *named(f"referential_integrity:{fk}->{parent}", child), F.inline(changes)))
+    for table in suite.fresh:
+        first = tables[table].agg(F.min(AS_OF).alias(AS_OF)).where(F.col(AS_OF).isNotNull())
+        parts.append(first.select(*named("freshness:has_data", table), AS_OF, F.lit(-1).cast("bigint").alias("change")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def monthly_history(changes: DataFrame, months: DataFrame, suite: SuiteSpec = DEFAULT_SUITE) -> DataFrame:
+    """Every check at every month end of ``months`` (``as_of``), with the rows
+    that fail then and whether it had passed a month before."""
+    # A table is empty, and so not fresh, until its first row arrives.
+    checks = [(f"completeness:{c}", t, 0) for t, columns in suite.required.items() for c in columns]
+    checks += [(f"uniqueness:{key}", t, 0) for t, key in suite.keys.items()]
+    checks += [(f"referential_integrity:{fk}->{parent}", child, 0) for child, fk, parent, _ in suite.foreign_keys]
+    checks += [("freshness:has_data", t, 1) for t in suite.fresh]
+    grid = months.select(AS_OF, F.inline(F.array(*[F.struct(
+        F.lit(check).alias("check_name"), F.lit(table).alias("table_name"), F.lit(start).cast("bigint").alias("start"))
+        for check, table, start in checks])))
+    keys = [AS_OF, *CHECK_KEYS]
+    totals = changes.groupBy(*keys).agg(F.sum("change").alias("change"))
+    so_far = Window.partitionBy(*CHECK_KEYS).orderBy(AS_OF)     # one row per month
+    failed = F.col("start") + F.coalesce(F.sum("change").over(so_far), F.lit(0))
+    history = grid.join(totals, keys, "left").select(*keys, failed.cast("bigint").alias("failed_rows"))
+    passed = F.col("failed_rows") == 0
+    return history.select(*keys, "failed_rows", passed.alias("passed"),
+                          (~passed & F.coalesce(F.lag(passed).over(so_far), F.lit(False))).alias("regressed"))
+
+
 def stamp_run(checks: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """Add one shared ``run_ts`` to every row of a run."""
     return checks.withColumn("run_ts", F.lit(run_ts).cast("timestamp"))

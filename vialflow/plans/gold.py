@@ -26,6 +26,8 @@ GOLD_TABLES = ("dim_date", "dim_site", "dim_product", "dim_distribution_center",
                "fact_batch_release", "fact_shipment", "fact_adverse_event",
                "fact_inventory_snapshot", "gold_batch_quality_summary",
                "gold_supply_chain_kpis", "gold_safety_signal_summary")
+# The gold tables that are built from facts.
+SUMMARIES = GOLD_TABLES[8:]
 
 
 def dim_site(silver_sites: DataFrame) -> DataFrame:

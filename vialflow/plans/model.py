@@ -7,7 +7,7 @@ Nothing is computed until an action runs; Catalyst sees each job whole.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -114,5 +114,12 @@ class Layers:
             raise KeyError(f"unknown gold table {name!r}")
         return getattr(self, name)()
 
-    def gold_tables(self) -> dict[str, DataFrame]:
-        return {name: self.gold_table(name) for name in gold.GOLD_TABLES}
+    def on_stored(self, tables: Mapping[str, DataFrame]) -> Layers:
+        """The same layers with ``tables`` (stored gold tables by name) in place
+        of their plans, so whatever builds on them reads them back."""
+        layers = Layers(self.spark, self.source_dir, self._silver_source)
+        layers._cache = {**self._cache, **tables}
+        for name in gold.SUMMARIES:
+            if name not in tables:
+                layers._cache.pop(name, None)
+        return layers

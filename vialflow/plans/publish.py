@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from ..operators.governance import TAG_METADATA_KEY
 from ..session import local_path
 
 COUNT_SCHEMA = StructType([StructField("table_name", StringType(), False),
@@ -146,6 +147,23 @@ def register_table(spark: SparkSession, name: str, path: str, comment: str = "",
     return full
 
 
+def describe_columns(spark: SparkSession, name: str, schema: str = DEFAULT_SCHEMA) -> DataFrame:
+    """One row per column and tag of a named table, with its type and the
+    number of NULLs, counted in one pass."""
+    table = spark.table(qualified(name, schema))
+    counts = table.agg(F.count(F.lit(1)).alias("table_rows"),
+                       *[F.count(F.col(f"`{c}`")).alias(f"n{i}") for i, c in enumerate(table.columns)])
+    rows = []
+    for i, column in enumerate(table.schema):
+        for key, value in sorted(column.metadata.get(TAG_METADATA_KEY, {}).items()) or [(None, None)]:
+            rows.append(F.struct(
+                F.lit(name).alias("table_name"), F.lit(column.name).alias("column_name"),
+                F.lit(column.dataType.simpleString()).alias("data_type"),
+                F.lit(key).cast("string").alias("tag_key"), F.lit(value).cast("string").alias("tag_value"),
+                F.col("table_rows"), (F.col("table_rows") - F.col(f"n{i}")).alias("null_rows")))
+    return counts.select(F.inline(F.array(*rows)))
+
+
 def materialize(spark: SparkSession, df: DataFrame, name: str, path: str, comment: str = "",
                 properties: Mapping[str, str] | None = None,
                 schema: str = DEFAULT_SCHEMA) -> DataFrame:

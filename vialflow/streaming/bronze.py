@@ -17,6 +17,10 @@ loses none. Each micro-batch:
 
 All values stay landed text. Older batch folders are never rewritten when
 the schema widens; readers merge the Parquet schemas.
+
+Sources that arrive as a Parquet landing table (landed text with ``landed_file``
+and ``landed_ts``) are streamed the same way by ``start_table_ingest``, without
+going through files of their own.
 """
 
 from __future__ import annotations
@@ -30,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BinaryType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
-from ..plans.entities import INGESTED_TS, SOURCE_FILE, EntitySpec
+from ..plans.entities import INGESTED_TS, LANDED_FILE, LANDED_TS, SOURCE_FILE, EntitySpec
 from ..sources.landing import read_csv_text, read_headers, split_header
 
 # Most files one micro-batch takes: the driver handles one header row and one
@@ -174,6 +178,27 @@ def start_ingest(spark: SparkSession, spec: EntitySpec, landing_root: str,
     return query
 
 
+def start_table_ingest(spark: SparkSession, spec: EntitySpec, landing_table: str,
+                       locations: BronzeLocations):
+    """Start the bronze stream of ``spec`` over the Parquet landing table at
+    ``landing_table``: it appends the rows of every part file not yet ingested
+    and then stops. Returns the running query."""
+    landed = spark.read.option("mergeSchema", "true").parquet(landing_table).schema
+    source = [c for c in landed.names if c not in (LANDED_FILE, LANDED_TS)]
+
+    def append(rows: DataFrame, batch_id: int) -> None:
+        columns = SchemaTracker(spark, locations.schema_file, []).widen(source)
+        rows.select(*[F.col(c) if c in source else F.lit(None).cast("string").alias(c) for c in columns],
+                    F.col(LANDED_TS).alias(INGESTED_TS), F.col(LANDED_FILE).alias(SOURCE_FILE)
+                    ).write.mode("overwrite").parquet(f"{locations.table.rstrip('/')}/batch={batch_id}")
+
+    # A stream takes a plain path for a folder; a pattern may match a single file too.
+    pattern = f"{landing_table[:-1]}[{landing_table[-1]}]"
+    return (spark.readStream.schema(landed).option("maxFileAge", MAX_FILE_AGE).parquet(pattern)
+            .writeStream.foreachBatch(append).option("checkpointLocation", locations.checkpoint)
+            .trigger(availableNow=True).queryName(f"bronze_{spec.name}").start())
+
+
 def await_queries(queries) -> None:
     """Wait for every query to finish; raise if any of them failed."""
     failures = []
