@@ -23,6 +23,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vialflow.llm.components import stored
+
 
 class Rule(NamedTuple):
     """A verdict for a host, its subdomains and the paths that start alike."""
@@ -116,14 +118,16 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, labelled: Data
         labelled = judged.where("match is not null").select(
             "url", (F.col("match.verdict") == "block").cast("double").alias("blocked"))
     labelled = parted(labelled.select("url", F.col("blocked").cast("double")))
-    sample = labelled.orderBy(F.xxhash64("url"), "blocked").limit(training_urls)
+    # Stored, since the fit passes over its input many times.
+    sample = stored(pages.sparkSession, labelled.orderBy(F.xxhash64("url"), "blocked").limit(training_urls), "url-sample")
     seen = [row[0] for row in sample.select("blocked").distinct().collect()]
     result = ["page_id", "host", "path", F.col("match.rule").alias("rule")]
     if len(seen) < 2:
         score = F.lit(seen[0] if seen else 0.0)
     else:
         trees = GBTClassifier(featuresCol="features", labelCol="blocked", maxIter=20, maxDepth=4, seed=1)
-        model = trees.fit(with_features(sample, labelled).select("features", "blocked"))
+        known = stored(pages.sparkSession, with_features(sample, labelled).select("features", "blocked"), "url-features")
+        model = trees.fit(known)
         judged = model.transform(with_features(judged, labelled))
         score = vector_to_array("probability")[1]
     own = F.when(score >= 0.5, "block").otherwise("allow")
