@@ -3,29 +3,34 @@
 A spaced seed is a fixed mask that looks at some words of a short span and
 ignores the others. Text and benchmark share a seed's hash wherever they agree
 on the words it looks at, even when words between them were replaced. Each hit
-fixes how the passage would lie in the document, and the whole passage is then
-compared word by word at that place.
+fixes how the passage would lie in the document. Around it, a stretch of the
+passage is looked for of which at least 80% of the words stand in the document.
 
-Items longer than 50 words are looked for in passages of 50 words, so a part
-of a long item is found as well.
+A stretch of 13 words is enough, whatever share of the item it is, so excerpts
+are found as well. A word also counts if it stands one place beside its own, as
+it does behind an inserted or a missing word. Items are compared in overlapping
+passages of 50 words. That misses nothing: a longer stretch always holds one of
+13 to 25 words with as large a share, and every such stretch lies in a passage.
 
 Defined results for odd input: NULL or empty texts contain nothing; items with
-fewer words than the shortest mask are too short to tell a leak from chance and
-match nothing; repeated rows or items give the same finding once; rows with a
+fewer than 13 words are looked for as a whole, and those with fewer words than
+the shortest mask are too short to tell a leak from chance and match nothing; repeated rows or items give the same finding once; rows with a
 NULL id can't be named and stay; empty tables give an empty result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vialflow.llm.words import hash_at, small_enough_to_broadcast, with_positions, words_of
 
-# Words that each seed looks at (1) and ignores (0). Together they hit 99.9% of
-# passages of 15 to 50 words in which every fifth word was replaced.
+# Words that each seed looks at (1) and ignores (0). Together they hit every
+# stretch of 13, 14, 15 or 25 words with a fifth of them replaced, wherever these
+# are, and 99.8% of those of 20 words.
 MASKS = ("11101011", "11001000111", "11010010011")
 PASSAGE_WORDS = 50
+MIN_WORDS = 13
 MIN_SHARE = 0.8
 
 
@@ -53,24 +58,71 @@ def with_seeds(df: DataFrame, words: str) -> DataFrame:
             .withColumn("seed", F.explode(F.array(*seeds))).where("seed is not null"))
 
 
+def best_stretch(same: Column, min_share: float) -> Column:
+    """``surplus``, ``before`` and ``words`` of the best stretch of ``same`` (an
+    array of booleans) with at least ``MIN_WORDS`` entries, or with all of them.
+
+    The surplus is what the true entries exceed the wanted share by, in
+    hundredths of an entry; it's negative if no stretch has that share.
+    ``before`` is minus the number of entries in front of the stretch.
+    """
+    wanted = round(100 * min_share)
+    least_words = F.least(F.size(same), F.lit(MIN_WORDS))
+
+    def worth(k: Column) -> Column:
+        return F.when(F.get(same, k), 100 - wanted).when(k >= 0, -wanted).otherwise(0)
+
+    def step(done: Column, k: Column) -> Column:
+        """``total`` counts up to entry k, ``behind`` up to where the shortest
+        stretch that ends there begins, and ``low`` is the least of those."""
+        total, behind = done["total"] + worth(k), done["behind"] + worth(k - least_words)
+        start = k - least_words + 1
+        low = F.when(start < 0, done["low"]).otherwise(F.least(
+            done["low"], F.struct(behind.alias("sum"), start.alias("start"))))
+        return F.struct(total.alias("total"), behind.alias("behind"), low.alias("low"), F.greatest(
+            done["best"], F.when(start >= 0, F.struct(
+                (total - low["sum"]).alias("surplus"), (-low["start"]).alias("before"),
+                (k + 1 - low["start"]).alias("words")))).alias("best"))
+
+    nothing = F.struct(F.lit(0).alias("total"), F.lit(0).alias("behind"),
+                       F.struct(F.lit(2**30).alias("sum"), F.lit(0).alias("start")).alias("low"),
+                       F.lit(None).cast("struct<surplus:int,before:int,words:int>").alias("best"))
+    return F.aggregate(F.sequence(F.lit(0), F.size(same) - 1), nothing, step, lambda done: done["best"])
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
-    """``doc_id``, ``item_id``, ``share`` and ``first_word`` of the best place
-    where at least ``min_share`` of a passage's words stand in a document."""
+    """``doc_id``, ``item_id``, ``share``, ``first_word`` and ``n_words`` of the
+    best stretch of each item in each document: ``n_words`` words from
+    ``first_word`` on, of which at least ``min_share`` are the item's."""
     seeds = (with_seeds(benchmark_passages(benchmark), "passage")
              .select("item_id", "passage_from", "passage", "seed", F.col("at").alias("passage_at")))
     texts = with_seeds(docs.select("doc_id", words_of(F.col("text")).alias("words")), "words")
     start = F.col("at") - F.col("passage_at")
-    # A passage that begins before the document does is compared from there on.
-    cut = F.slice("words", F.greatest(start, F.lit(0)) + 1, F.size("passage") + F.least(start, F.lit(0)))
+    # The passage's place and one word on either side; NULL outside the document.
+    found = F.transform(F.sequence(start - 1, start + F.size("passage")), lambda k: F.get("words", k))
     places = (texts.join(small_enough_to_broadcast(seeds), "seed")
-              .select("doc_id", "item_id", "passage_from", "passage", start.alias("first_word"), cut.alias("found"))
-              .groupBy("doc_id", "item_id", "passage_from", "first_word")
+              .select("doc_id", "item_id", "passage_from", "passage", start.alias("place"), found.alias("found"))
+              .groupBy("doc_id", "item_id", "passage_from", "place")
               .agg(F.first("passage").alias("passage"), F.first("found").alias("found")))
-    skipped = F.greatest(-F.col("first_word"), F.lit(0))
-    same = F.filter(F.sequence(F.lit(0), F.size("passage") - 1),
-                    lambda k: F.get("found", k - skipped) == F.get("passage", k))
-    return (places.withColumn("share", F.size(same) / F.size("passage")).where(F.col("share") >= min_share)
-            .groupBy("doc_id", "item_id").agg(F.max("share").alias("share"), F.min("first_word").alias("first_word")))
+    return best_of_places(places, min_share)
+
+
+def best_of_places(places: DataFrame, min_share: float) -> DataFrame:
+    """The findings among ``places``, which have the words of a ``passage`` and
+    those ``found`` from one word before its ``place`` to one behind it."""
+    same = F.transform("passage", lambda word, k: F.coalesce(
+        F.array_contains(F.filter(F.slice("found", k + 1, 3), lambda w: w.isNotNull()), word), F.lit(False)))
+    wanted = round(100 * min_share)
+    share = (F.col("best.surplus") / F.col("best.words") + wanted) / 100
+    return (places.select("doc_id", "item_id", "place", same.alias("same"))
+            .select("doc_id", "item_id", "place", best_stretch(F.col("same"), min_share).alias("best"))
+            .groupBy("doc_id", "item_id")
+            .agg(F.max(F.struct("best.surplus", (F.col("best.before") - F.col("place")).alias("before"),
+                                "best.words")).alias("best"))
+            # Before the grouping, this would score every place twice.
+            .where("best.surplus >= 0")
+            .select("doc_id", "item_id", F.round(share, 4).alias("share"),
+                    (-F.col("best.before")).alias("first_word"), F.col("best.words").alias("n_words")))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
