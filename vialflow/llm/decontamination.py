@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vialflow.llm.components import stored
 from vialflow.llm.words import hash_at, small_enough_to_broadcast, with_positions, words_of
 
 # Words that each seed looks at (1) and ignores (0). Together they hit every
@@ -35,16 +36,16 @@ MIN_SHARE = 0.8
 
 
 def benchmark_passages(benchmark: DataFrame) -> DataFrame:
-    """``item_id``, ``passage_from`` and ``passage``: the words of each item, in
-    overlapping runs of at most 50."""
+    """``item_id``, ``passage`` and ``passage_id``: the words of each item, in
+    overlapping runs of at most 50, and their hash."""
     step = PASSAGE_WORDS // 2
     starts = F.sequence(F.lit(0), F.greatest(F.size("words") - PASSAGE_WORDS + step - 1, F.lit(0)), F.lit(step))
     # The last run ends with the item, so that it's as long as the others.
     first = F.least("from", F.greatest(F.size("words") - PASSAGE_WORDS, F.lit(0)))
     return (benchmark.select("item_id", words_of(F.col("text")).alias("words"))
             .withColumn("from", F.explode(starts))
-            .select("item_id", first.alias("passage_from"),
-                    F.slice("words", first + 1, PASSAGE_WORDS).alias("passage")).distinct())
+            .select("item_id", F.slice("words", first + 1, PASSAGE_WORDS).alias("passage")).distinct()
+            .withColumn("passage_id", F.xxhash64("passage")))
 
 
 def with_seeds(df: DataFrame, words: str) -> DataFrame:
@@ -94,16 +95,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
     """``doc_id``, ``item_id``, ``share``, ``first_word`` and ``n_words`` of the
     best stretch of each item in each document: ``n_words`` words from
     ``first_word`` on, of which at least ``min_share`` are the item's."""
-    seeds = (with_seeds(benchmark_passages(benchmark), "passage")
-             .select("item_id", "passage_from", "passage", "seed", F.col("at").alias("passage_at")))
-    texts = with_seeds(docs.select("doc_id", words_of(F.col("text")).alias("words")), "words")
-    start = F.col("at") - F.col("passage_at")
+    passages = benchmark_passages(benchmark)
+    seeds = (with_seeds(passages, "passage")
+             .select("seed", "passage_id", F.col("at").alias("passage_at")).distinct())
+    texts = docs.select("doc_id", words_of(F.col("text")).alias("words")).where("doc_id is not null")
+    # Only numbers meet in this join. Words are fetched for the places it leaves.
+    hits = stored(docs.sparkSession, with_seeds(texts, "words").select("doc_id", "seed", "at")
+                  .join(small_enough_to_broadcast(seeds), "seed")
+                  .select("doc_id", "passage_id", (F.col("at") - F.col("passage_at")).alias("place")).distinct(),
+                  "benchmark-hits")
+    hit_texts = texts.join(small_enough_to_broadcast(hits.select("doc_id").distinct()), "doc_id", "left_semi")
     # The passage's place and one word on either side; NULL outside the document.
-    found = F.transform(F.sequence(start - 1, start + F.size("passage")), lambda k: F.get("words", k))
-    places = (texts.join(small_enough_to_broadcast(seeds), "seed")
-              .select("doc_id", "item_id", "passage_from", "passage", start.alias("place"), found.alias("found"))
-              .groupBy("doc_id", "item_id", "passage_from", "place")
-              .agg(F.first("passage").alias("passage"), F.first("found").alias("found")))
+    around = F.sequence(F.col("place") - 1, F.col("place") + F.size("passage"))
+    places = (hits.join(small_enough_to_broadcast(passages), "passage_id").join(hit_texts, "doc_id")
+              .select("doc_id", "item_id", "passage", "place",
+                      F.transform(around, lambda k: F.get("words", k)).alias("found")))
     return best_of_places(places, min_share)
 
 

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
-# A table of known hashes up to this many rows is sent to every executor
-# (about 100 MB); a larger one is joined by shuffle.
-BROADCAST_ROWS = 2_000_000
+# A table up to this estimated size is sent to every executor; a larger one is
+# joined by shuffle.
+BROADCAST_BYTES = 100_000_000
+# Bytes that a row takes in a hash table besides its columns.
+ROW_BYTES = 32
 
 
 def words_of(text: Column) -> Column:
@@ -28,6 +31,21 @@ def hash_at(words: str, offsets: list[int], mark: int) -> Column:
     return F.xxhash64(F.lit(mark), *[F.get(words, F.col("at") + k) for k in offsets])
 
 
+def bytes_of(df: DataFrame) -> int:
+    """Estimated size of ``df`` in a hash table. Columns are numbers, strings or
+    arrays of strings."""
+    size = F.lit(ROW_BYTES + 8 * len(df.columns)).cast("long")
+    for field in df.schema:
+        if isinstance(field.dataType, ArrayType):
+            held = F.octet_length(F.array_join(field.name, "")) + 16 * F.size(field.name)
+        elif isinstance(field.dataType, StringType):
+            held = F.octet_length(field.name)
+        else:
+            continue
+        size += F.coalesce(held, F.lit(0))
+    return df.agg(F.sum(size)).first()[0] or 0
+
+
 def small_enough_to_broadcast(df: DataFrame) -> DataFrame:
-    """``df`` marked for broadcast if its counted rows are within the bound."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+    """``df`` marked for broadcast if its size is within the bound."""
+    return F.broadcast(df) if bytes_of(df) <= BROADCAST_BYTES else df
