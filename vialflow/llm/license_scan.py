@@ -8,9 +8,11 @@ holds 80% of a notice's shingles has a similarity of 0.5 or more with it, and
 then shares one of the 24 bands of two values with a probability over 99.9%.
 What is retrieved is verified on the exact shingles.
 
+A notice with fewer than five words is one shingle of all its words, so it's
+found where exactly these words stand.
+
 Defined results for odd input: NULL or empty texts hold no notice; notices
-with fewer than five words have no shingle and are never found; repeated rows
-of a text give one finding; an empty table gives an empty result.
+without words are never found; repeated rows of a text give one finding; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -59,19 +61,35 @@ def with_bands(df: DataFrame) -> DataFrame:
             .withColumn("band", F.explode(band_hashes(F.col("shingles")))).drop("hashes"))
 
 
+def find_short_notices(texts: DataFrame, templates: DataFrame) -> DataFrame:
+    """``doc_id``, ``license_id``, ``first_word`` and ``containment`` (always 1)
+    of every place in ``words`` where a notice of fewer than five words stands."""
+    def marks(words: str) -> list[Column]:
+        return [F.when(F.col("at") + n <= F.size(words), hash_at(words, list(range(n)), n))
+                for n in range(1, SHINGLE_WORDS)]
+
+    size = F.size("template_words")
+    known = (templates.where(size.between(1, SHINGLE_WORDS - 1)).withColumn("at", F.lit(0))
+             .select("license_id", "template_words", F.get(F.array(*marks("template_words")), size - 1).alias("mark")))
+    return (with_positions(texts, "words", 1).withColumn("mark", F.explode(F.array(*marks("words"))))
+            .join(small_enough_to_broadcast(known), "mark")
+            .where(F.slice("words", F.col("at") + 1, size) == F.col("template_words"))
+            .select("doc_id", "license_id", F.col("at").alias("first_word"), F.lit(1.0).alias("containment")))
+
+
 def find_licenses(spark: SparkSession, docs: DataFrame, notices: DataFrame | None = None,
                   min_containment: float = MIN_CONTAINMENT) -> DataFrame:
     """``doc_id``, ``license_id``, ``containment`` (the largest share of a
     notice's shingles found in one window) and ``first_word`` of that window."""
     notices = known_notices(spark) if notices is None else notices
-    templates = (notices.select("license_id", words_of(F.col("text")).alias("template_words"))
-                 .where(F.size("template_words") >= SHINGLE_WORDS))
+    all_templates = notices.select("license_id", words_of(F.col("text")).alias("template_words"))
+    templates = all_templates.where(F.size("template_words") >= SHINGLE_WORDS)
     five = list(range(SHINGLE_WORDS))
     marks = (with_positions(templates, "template_words", SHINGLE_WORDS)
              .select(hash_at("template_words", five, 0).alias("mark"),
                      F.size("template_words").alias("length")).distinct())
-    texts = with_positions(docs.select("doc_id", words_of(F.col("text")).alias("words")),
-                           "words", SHINGLE_WORDS)
+    whole = docs.select("doc_id", words_of(F.col("text")).alias("words"))
+    texts = with_positions(whole, "words", SHINGLE_WORDS)
     # Windows start at every quarter of the notice's length and are one and a
     # quarter times as long, so one of them holds the notice whole.
     step = F.greatest(F.floor(F.col("length") / 4), F.lit(1)).cast("int")
@@ -91,6 +109,7 @@ def find_licenses(spark: SparkSession, docs: DataFrame, notices: DataFrame | Non
     return (banded.join(small_enough_to_broadcast(known), "band")
             .select("doc_id", "license_id", "first_word", share.alias("containment"))
             .where(F.col("containment") >= min_containment)
+            .union(find_short_notices(whole, all_templates))
             .groupBy("doc_id", "license_id")
             .agg(F.max(F.struct("containment", (-F.col("first_word")).alias("before"))).alias("best"))
             .select("doc_id", "license_id", "best.containment", (-F.col("best.before")).alias("first_word")))
