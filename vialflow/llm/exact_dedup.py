@@ -1,12 +1,10 @@
-"""Exact deduplication of whole texts through an extendible-hash index.
+"""Exact deduplication of whole texts by grouping.
 
 Texts are equal when they are identical without ASCII white space. Their
-64-bit hashes are the keys of an extendible-hash index in the shared folder: a
-directory of hash prefixes in which every overfull bucket is split by one more
-bit, doubling the directory when it has to. A bucket is a range of keys and
-belongs to one owner task. The owner chains the texts that share a key and
-tells them apart by comparing their bytes, so a hash collision never merges
-different texts.
+64-bit hashes are keys, and a directory of hash prefixes names the bucket of each
+key; an overfull bucket is split by one more bit. Rows are grouped by bucket, key
+and the text itself, so a hash collision never merges different texts. The bucket
+is a label: groups are dealt out by all three, not by bucket.
 
 Defined results for odd input: a NULL text counts as empty; rows with a NULL id
 are counted, and stay only in groups without any id; of rows that repeat the
