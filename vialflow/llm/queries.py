@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 from vialflow.llm import pii
 from vialflow.llm.decontamination import find_leaks
 from vialflow.llm.exact_dedup import exact_duplicates
+from vialflow.llm.filter_audit import audit_filters
 from vialflow.llm.license_scan import find_licenses
 from vialflow.llm.packing import pack_documents
+from vialflow.llm.reply_trees import format_conversations, read_trained_text, read_turns
+from vialflow.llm.resampling import draw_similar
 from vialflow.llm.sharding import assign_shards
 from vialflow.llm.simhash_dedup import simhash_components
 from vialflow.llm.suffix_dedup import remove_repeats
@@ -108,3 +111,27 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     pieces = pack_documents(spark, read_landing_table(spark, source_dir, "documents"), vocabulary_path())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def filter_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What five quality filters remove from each language, in every order."""
+    return audit_filters(spark, read_landing_table(spark, source_dir, "documents"),
+                         read_landing_table(spark, source_dir, "labels"))
+
+
+def benchmark_like_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weight, score and rank of every document in a draw by likeness to the benchmark."""
+    return draw_similar(spark, read_landing_table(spark, source_dir, "documents"),
+                        read_landing_table(spark, source_dir, "benchmark"))
+
+
+def conversation_digests(spark: SparkSession, turns: DataFrame) -> DataFrame:
+    """Digests of what is read back from the formatted conversations of ``turns``."""
+    found = format_conversations(spark, turns)
+    spoken = F.transform(read_turns(F.col("formatted")), lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return (found.select("conv_id", spoken.alias("turns"), F.char_length("formatted").cast("long").alias("formatted_chars"),
+                         read_trained_text(F.col("formatted"), F.col("loss_spans")).alias("trained"))
+            .select("conv_id", F.size("turns").cast("long").alias("n_turns"),
+                    F.sha2(F.array_join("turns", ""), 256).alias("turns_sha256"),
+                    F.char_length("trained").cast("long").alias("loss_chars"),
+                    F.sha2("trained", 256).alias("loss_sha256"), "formatted_chars"))
