@@ -3,11 +3,16 @@
 import datetime as dt
 import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import functions as F
+
 from vialflow.plans.entities import SHIPMENTS
 from vialflow.plans.refresh import register_bronze
-from vialflow.streaming.bronze import BronzeLocations, ingest_landing, read_bronze
-from vialflow.streaming.silver import (SilverLocations, conform_stream,
-                                       read_rule_metrics, read_silver)
+from vialflow.streaming.bronze import (BronzeLocations, await_queries, ingest_landing,
+                                       read_bronze, start_table_ingest)
+from vialflow.streaming.silver import (SilverLocations, conform_stream, read_rule_metrics,
+                                       read_silver, start_conform)
 from vialflow.operators.conform import silver_columns
 
 OLD_HEADER = ("shipment_id,batch_id,dc_id,site_id,ship_date,received_date,quantity_units,"
@@ -114,3 +119,78 @@ def test_old_files_odd_names_and_later_columns_all_arrive(spark, tmp_path):
     assert found["S2"] == ("shipments/" + names[0], None)
     assert found["S3"] == ("shipments/" + names[1], "T9")
     assert set(silver_rows(spark, silver)) == {"S1", "S2", "S3"}
+
+
+LANDED = "shipment_id string, quantity_units string, landed_file string, landed_ts timestamp"
+
+
+def landed_rows(*files):
+    """Made-up shipments: each file is its name and the ids in it."""
+    return [(key, "5", f"shipments/{name}", dt.datetime(2025, 1, 1 + day)) for day, (name, keys) in enumerate(files)
+            for key in keys]
+
+
+def ingested(spark, bronze):
+    return sorted((r["shipment_id"], r["_source_file"].split("/")[1]) for r in read_bronze(spark, SHIPMENTS, bronze).collect())
+
+
+def test_replaced_landing_tables_lose_and_repeat_no_row(spark, tmp_path):
+    table, bronze = str(tmp_path / "shipments.parquet"), locations(str(tmp_path / "wh"))[0]
+
+    def land_table(*files):
+        """Replace the single file of the table."""
+        rows = [dict(zip(["shipment_id", "quantity_units", "landed_file", "landed_ts"], row)) for row in landed_rows(*files)]
+        pq.write_table(pa.Table.from_pylist(rows), table)
+        await_queries([start_table_ingest(spark, SHIPMENTS, table, bronze)])
+        return ingested(spark, bronze)
+
+    first = [("S1", "a"), ("S1", "a"), ("S2", "a")]
+    assert land_table(("a", ["S1", "S1", "S2"])) == first
+    # The same file name, now with more in it.
+    longer = [*first, ("S1", "b"), ("S3", "b")]
+    assert land_table(("a", ["S1", "S1", "S2"]), ("b", ["S1", "S3"])) == sorted(longer)
+    await_queries([start_table_ingest(spark, SHIPMENTS, table, bronze)])
+    assert ingested(spark, bronze) == sorted(longer)
+    # A file of which only a part had landed: its other rows count once, repeats too.
+    grown = [*longer, ("S1", "a"), ("S4", "a")]
+    assert land_table(("a", ["S4", "S1", "S1", "S1", "S2"]), ("b", ["S1", "S3"])) == sorted(grown)
+
+
+def test_parts_added_and_compacted(spark, tmp_path):
+    table, bronze = str(tmp_path / "shipments.parquet"), locations(str(tmp_path / "wh"))[0]
+
+    def run_ingest():
+        await_queries([start_table_ingest(spark, SHIPMENTS, table, bronze)])
+        return ingested(spark, bronze)
+
+    spark.createDataFrame(landed_rows(("a", ["S1", "S2"])), LANDED).write.parquet(table)
+    assert len(run_ingest()) == 2
+    added = spark.createDataFrame(landed_rows(("b", ["S3"])), LANDED).withColumn("tracking_no", F.lit("T"))
+    added.write.mode("append").parquet(table)
+    assert len(run_ingest()) == 3
+    # Compaction: the same rows in new part files.
+    copy = str(tmp_path / "copy")
+    spark.read.option("mergeSchema", "true").parquet(table).write.parquet(copy)
+    spark.read.parquet(copy).repartition(3).write.mode("overwrite").parquet(table)
+    assert len(run_ingest()) == 3
+    assert read_bronze(spark, SHIPMENTS, bronze).where("tracking_no = 'T'").count() == 1
+
+
+def test_silver_batches_touch_only_their_own_keys(spark, tmp_path):
+    table = str(tmp_path / "shipments.parquet")
+    bronze, silver = locations(str(tmp_path / "wh"))
+
+    def conform(*files):
+        spark.createDataFrame(landed_rows(*files), LANDED).write.mode("append").parquet(table)
+        await_queries([start_table_ingest(spark, SHIPMENTS, table, bronze)])
+        query = start_conform(spark, SHIPMENTS, bronze, silver)
+        query.awaitTermination()
+        return query.lastProgress.stateOperators[0]
+
+    many = [f"S{k}" for k in range(500)] + [None]
+    assert conform(("a", many)).numRowsUpdated == 501
+    state = conform(("b", ["S7", "S7", None, "N1"]))
+    assert (state.numRowsUpdated, state.numRowsTotal) == (3, 502)
+    # Only the key that no earlier batch held counts as new.
+    metrics = spark.read.parquet(silver.metrics).where("batch = 1 and rule_name = 'valid_ids'").first()
+    assert metrics["passed_rows"] + metrics["failed_rows"] == 1

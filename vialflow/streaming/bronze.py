@@ -19,8 +19,12 @@ All values stay landed text. Older batch folders are never rewritten when
 the schema widens; readers merge the Parquet schemas.
 
 Sources that arrive as a Parquet landing table (landed text with ``landed_file``
-and ``landed_ts``) are streamed the same way by ``start_table_ingest``, without
-going through files of their own.
+and ``landed_ts``) are ingested by ``start_table_ingest``. Such tables get
+rewritten: a part file may be replaced under its name, or all parts compacted under
+new ones. So a part's name doesn't tell what is new in it. Each run lists the part
+files whose name, size or time it hasn't met, and a stream over that list reads
+them. A log of the ingested landed files and their row counts tells which rows of
+these parts are known already.
 """
 
 from __future__ import annotations
@@ -34,8 +38,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BinaryType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
+from ..operators.conform import align_columns
 from ..plans.entities import INGESTED_TS, LANDED_FILE, LANDED_TS, SOURCE_FILE, EntitySpec
 from ..sources.landing import read_csv_text, read_headers, split_header
+from ..sources.tables import read_if_there
 
 # Most files one micro-batch takes: the driver handles one header row and one
 # path per file of a batch, so this bounds its memory however many files
@@ -60,6 +66,16 @@ class BronzeLocations:
     checkpoint: str
     schema_file: str
 
+    @property
+    def parts_log(self) -> str:
+        """Part files of the landing table that runs have met."""
+        return f"{self.checkpoint.rstrip('/')}-parts"
+
+    @property
+    def files_log(self) -> str:
+        """Ingested landed files and their row counts, by batch."""
+        return f"{self.checkpoint.rstrip('/')}-files"
+
 
 class SchemaTracker:
     """The column list of an entity, kept between runs and only ever widened.
@@ -178,23 +194,81 @@ def start_ingest(spark: SparkSession, spec: EntitySpec, landing_root: str,
     return query
 
 
+PART_COLUMNS = ["path", "modificationTime", "length"]
+
+
+def list_parts(spark: SparkSession, landing_table: str) -> DataFrame:
+    """Path, time and size of the table's part files; their contents aren't read."""
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", "*.parquet").load(landing_table).select(*PART_COLUMNS))
+
+
+def log_new_parts(spark: SparkSession, landing_table: str, log: str) -> None:
+    """Append the part files that are new or changed since the last run to ``log``."""
+    parts = list_parts(spark, landing_table)
+    known = read_if_there(spark, log, parts.schema)
+    # The log has a row for each version of a part, however many rows that holds.
+    new = parts if known is None else parts.exceptAll(known.distinct())
+    if known is None or not new.isEmpty():
+        new.write.mode("append").parquet(log)
+
+
+def new_rows(spark: SparkSession, landed: DataFrame, table: DataFrame, ingested: DataFrame | None,
+             bronze: DataFrame | None) -> DataFrame:
+    """The rows of ``landed`` (changed parts of ``table``) that earlier batches lack.
+
+    ``ingested`` has the ``landed_file`` and ``rows`` of everything in ``bronze``.
+    Rows of other files are new. A known file usually has no more rows than before.
+    If it has, its rows are compared with those in bronze, and the surplus is new.
+    """
+    if ingested is None:
+        return landed
+    known = ingested.groupBy(F.col(LANDED_FILE).alias("known_file")).agg(F.sum("rows").alias("known_rows"))
+    held = landed.select(LANDED_FILE).distinct()
+    repeated = held.join(known, F.col(LANDED_FILE) == F.col("known_file")).select("known_file", "known_rows")
+    if repeated.isEmpty():
+        return landed
+    fresh = landed.join(repeated, F.col(LANDED_FILE) == F.col("known_file"), "left_anti")
+    grown = (table.join(repeated, F.col(LANDED_FILE) == F.col("known_file")).groupBy("known_file")
+             .agg(F.count("*").alias("rows"), F.first("known_rows").alias("known_rows"))
+             .where("rows > known_rows").select("known_file"))
+    if grown.isEmpty():
+        return fresh
+    now, before = (df.join(grown, F.col(LANDED_FILE) == F.col("known_file"), "left_semi")
+                   for df in (table, align_columns(bronze, table.columns)))
+    return fresh.unionByName(now.exceptAll(before))
+
+
 def start_table_ingest(spark: SparkSession, spec: EntitySpec, landing_table: str,
                        locations: BronzeLocations):
     """Start the bronze stream of ``spec`` over the Parquet landing table at
-    ``landing_table``: it appends the rows of every part file not yet ingested
-    and then stops. Returns the running query."""
-    landed = spark.read.option("mergeSchema", "true").parquet(landing_table).schema
-    source = [c for c in landed.names if c not in (LANDED_FILE, LANDED_TS)]
-
-    def append(rows: DataFrame, batch_id: int) -> None:
+    ``landing_table``: it appends every landed row not yet ingested, in new parts
+    as well as in replaced ones, and then stops. Returns the running query."""
+    log_new_parts(spark, landing_table, locations.parts_log)
+    files_log = locations.files_log
+
+    def append(parts: DataFrame, batch_id: int) -> None:
+        # A part may have been replaced or removed since it was listed.
+        paths = [row["path"] for row in list_parts(spark, landing_table).join(
+            parts.select("path").distinct(), "path", "left_semi").select("path").collect()]
+        table = spark.read.option("mergeSchema", "true").parquet(landing_table)
+        landed = spark.read.schema(table.schema).parquet(*paths) if paths else table.limit(0)
+        source = [c for c in table.columns if c not in (LANDED_FILE, LANDED_TS)]
+        ingested = read_if_there(spark, files_log, f"{LANDED_FILE} string, rows long, batch long")
+        bronze = None
+        if ingested is not None:
+            ingested = ingested.where(F.col("batch") < batch_id)
+            bronze = (spark.read.option("mergeSchema", "true").parquet(locations.table).where(F.col("batch") < batch_id)
+                      .withColumnsRenamed({INGESTED_TS: LANDED_TS, SOURCE_FILE: LANDED_FILE}))
         columns = SchemaTracker(spark, locations.schema_file, []).widen(source)
-        rows.select(*[F.col(c) if c in source else F.lit(None).cast("string").alias(c) for c in columns],
-                    F.col(LANDED_TS).alias(INGESTED_TS), F.col(LANDED_FILE).alias(SOURCE_FILE)
-                    ).write.mode("overwrite").parquet(f"{locations.table.rstrip('/')}/batch={batch_id}")
-
-    # A stream takes a plain path for a folder; a pattern may match a single file too.
-    pattern = f"{landing_table[:-1]}[{landing_table[-1]}]"
-    return (spark.readStream.schema(landed).option("maxFileAge", MAX_FILE_AGE).parquet(pattern)
+        target = f"{locations.table.rstrip('/')}/batch={batch_id}"
+        (align_columns(new_rows(spark, landed, table, ingested, bronze), [*columns, LANDED_TS, LANDED_FILE])
+         .withColumnsRenamed({LANDED_TS: INGESTED_TS, LANDED_FILE: SOURCE_FILE}).write.mode("overwrite").parquet(target))
+        (spark.read.parquet(target).groupBy(F.col(SOURCE_FILE).alias(LANDED_FILE)).agg(F.count("*").alias("rows"))
+         .write.mode("overwrite").parquet(f"{files_log}/batch={batch_id}"))
+
+    schema = list_parts(spark, landing_table).schema
+    return (spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE).parquet(locations.parts_log)
             .writeStream.foreachBatch(append).option("checkpointLocation", locations.checkpoint)
             .trigger(availableNow=True).queryName(f"bronze_{spec.name}").start())
 

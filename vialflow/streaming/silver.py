@@ -1,25 +1,26 @@
 """Incremental conforming of a bronze table into a silver table.
 
-A file stream over the bronze table delivers new bronze rows in arrival
-order. Each micro-batch keeps the first arrival of each key within the batch
-(the same partial ``min`` aggregate as the batch dedup), drops keys that an
-earlier batch already emitted (looking up only this batch's keys in the
-history, so a small batch never shuffles the whole history), and conforms
-the rest. A key seen once is never emitted again, also after a restart: the
-seen keys are stored per batch in ``<state>/batch=<id>``, including keys
-whose first copy failed a drop rule (dedup precedes the rules).
-
-Both outputs of a batch are written with overwrite into folders named after
-the batch id, and the anti join only looks at earlier batches, so replaying
-a batch after a failure rewrites the same result: the table holds each row
+A file stream over the bronze table delivers new bronze rows. Its state keeps, for
+each key, the first bronze batch that held it: a key and a number per record, in a
+state store partitioned by key. A micro-batch so looks up and updates only its own
+keys, and its cost doesn't grow with what was ingested before. Keys that first
+appear in the micro-batch are new. Of their rows the first arrival is kept (the same
+partial ``min`` aggregate as the batch dedup) and conformed. A key seen once is
+never emitted again, also after a restart and also if its first copy failed a drop
+rule (dedup precedes the rules).
+
+All outputs of a micro-batch are written with overwrite into folders named after its
+id, and how far the bronze table was read is taken from the micro-batch before, so
+replaying one after a failure rewrites the same result: the table holds each row
 exactly once. Pass and fail counts of the rules are kept per batch too.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.conform import (align_columns, conform_first_arrivals,
@@ -36,37 +37,45 @@ class SilverLocations:
     seen_keys: str
     metrics: str
 
+    @property
+    def progress(self) -> str:
+        """The last bronze batch that each micro-batch has read."""
+        return f"{self.seen_keys.rstrip('/')}-progress"
 
-def _path_has_data(spark: SparkSession, path: str) -> bool:
-    from pyarrow import fs
-    filesystem, inner = fs.FileSystem.from_uri(path if ":" in path.split("/")[0]
-                                               else "file:" + path)
-    return filesystem.get_file_info(inner).type.name == "Directory"
 
+# The state of a large stream outgrows an executor's memory, so it is kept on disk
+# and only its changes are written to the checkpoint, unless the session says otherwise.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-def conform_batch(spark: SparkSession, batch: DataFrame, batch_id: int, spec: EntitySpec,
-                  locations: SilverLocations) -> None:
-    """Conform one micro-batch of bronze rows (see module docstring)."""
+
+def same_keys(keys: list[str]) -> Column:
+    """Join condition: equal keys, where NULL equals NULL."""
+    return reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in keys])
+
+
+def conform_batch(spark: SparkSession, touched: DataFrame, batch_id: int, spec: EntitySpec,
+                  bronze: BronzeLocations, locations: SilverLocations) -> None:
+    """Conform what one micro-batch brings. ``touched`` has its keys with the first
+    and last bronze batch that ever held them (see module docstring)."""
     keys = list(spec.keys)
-    # A column the landed files have not carried yet reads as NULL.
-    rows = align_columns(batch, spec.column_names + [INGESTED_TS, SOURCE_FILE])
-    deduped = first_per_key(rows, keys, [INGESTED_TS, SOURCE_FILE]).persist()
-    first = deduped
-    if _path_has_data(spark, locations.seen_keys):
-        earlier = (spark.read.parquet(locations.seen_keys)
-                   .filter(F.col("batch") < F.lit(batch_id))
-                   .select(*[F.col(k).alias(f"_seen_{k}") for k in keys]))
-        condition = None
-        for k in keys:
-            term = F.col(k).eqNullSafe(F.col(f"_seen_{k}"))
-            condition = term if condition is None else condition & term
-        # The key history grows with every batch while a batch is usually
-        # small: first narrow the history to this batch's keys (Spark
-        # broadcasts the batch side when its measured size allows, so the
-        # history is scanned, not shuffled), then drop those keys.
-        seen_here = earlier.join(deduped.select(*keys), condition, "left_semi")
-        first = deduped.join(seen_here, condition, "left_anti")
-    first = first.persist()
+    seen = f"{locations.seen_keys.rstrip('/')}/batch={batch_id}"
+    touched.write.mode("overwrite").parquet(seen)           # the state is updated once
+    touched = spark.read.schema(touched.schema).parquet(seen)
+    before = -1
+    if batch_id:
+        before = spark.read.parquet(f"{locations.progress}/batch={batch_id - 1}").first()["bronze_batch"]
+    last = touched.agg(F.max("last_batch")).first()[0]
+    last = before if last is None else last
+
+    new = touched.where(F.col("first_batch") > before).select(*[F.col(k).alias(f"_new_{k}") for k in keys])
+    landed = (spark.read.schema(bronze_schema(spark, spec, bronze)).parquet(bronze.table)
+              .where(F.col("batch").between(before + 1, last)))      # only these folders are read
+    rows = align_columns(landed, spec.column_names + [INGESTED_TS, SOURCE_FILE])
+    first = first_per_key(rows, keys, [INGESTED_TS, SOURCE_FILE]).join(new, same_keys(keys), "left_semi").persist()
     try:
         conform_first_arrivals(first, spec).write.mode("overwrite").parquet(
             f"{locations.table.rstrip('/')}/batch={batch_id}")
@@ -74,11 +83,10 @@ def conform_batch(spark: SparkSession, batch: DataFrame, batch_id: int, spec: En
             expectation_metrics(conform_types(first, spec), spec).withColumn(
                 "batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
                 f"{locations.metrics.rstrip('/')}/batch={batch_id}")
-        first.select(*keys).write.mode("overwrite").parquet(
-            f"{locations.seen_keys.rstrip('/')}/batch={batch_id}")
     finally:
         first.unpersist()
-        deduped.unpersist()
+    (spark.range(1).select(F.lit(last).cast("long").alias("bronze_batch"))
+     .write.mode("overwrite").parquet(f"{locations.progress}/batch={batch_id}"))
 
 
 def start_conform(spark: SparkSession, spec: EntitySpec, bronze: BronzeLocations,
@@ -92,12 +100,15 @@ def start_conform(spark: SparkSession, spec: EntitySpec, bronze: BronzeLocations
     arrival, and silver keeps whatever it emitted first. Bronze batches
     themselves follow arrival order, and the bronze file cap bounds them.
     """
-    source = (spark.readStream.schema(bronze_schema(spark, spec, bronze))
-              .option("mergeSchema", "true").option("maxFileAge", MAX_FILE_AGE)
-              .parquet(bronze.table))
-    query = (source.writeStream
-             .foreachBatch(lambda df, batch_id: conform_batch(spark, df, batch_id, spec,
-                                                              locations))
+    for name, value in STATE_STORE.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    touched = (spark.readStream.schema(bronze_schema(spark, spec, bronze))
+               .option("mergeSchema", "true").option("maxFileAge", MAX_FILE_AGE)
+               .parquet(bronze.table).groupBy(*spec.keys)
+               .agg(F.min("batch").alias("first_batch"), F.max("batch").alias("last_batch")))
+    query = (touched.writeStream.outputMode("update")
+             .foreachBatch(lambda df, batch_id: conform_batch(spark, df, batch_id, spec, bronze, locations))
              .option("checkpointLocation", locations.checkpoint)
              .trigger(availableNow=True)
              .queryName(f"silver_{spec.name}")
