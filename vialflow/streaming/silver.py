@@ -75,7 +75,10 @@ def conform_batch(spark: SparkSession, touched: DataFrame, batch_id: int, spec:
     landed = (spark.read.schema(bronze_schema(spark, spec, bronze)).parquet(bronze.table)
               .where(F.col("batch").between(before + 1, last)))      # only these folders are read
     rows = align_columns(landed, spec.column_names + [INGESTED_TS, SOURCE_FILE])
-    first = first_per_key(rows, keys, [INGESTED_TS, SOURCE_FILE]).join(new, same_keys(keys), "left_semi").persist()
+    first = first_per_key(rows, keys, [INGESTED_TS, SOURCE_FILE])
+    if before >= 0:                                         # otherwise every key is new
+        first = first.join(new, same_keys(keys), "left_semi")
+    first = first.persist()
     try:
         conform_first_arrivals(first, spec).write.mode("overwrite").parquet(
             f"{locations.table.rstrip('/')}/batch={batch_id}")
