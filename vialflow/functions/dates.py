@@ -54,3 +54,9 @@ def parse_instant(value: str | dt.datetime | dt.date) -> dt.datetime:
     if result.tzinfo is None:
         result = result.replace(tzinfo=dt.timezone.utc)
     return result.astimezone(dt.timezone.utc)
+
+
+def month_end(instant: Column | str) -> Column:
+    """The first day of the month after a timestamp's month in UTC."""
+    day = F.to_date(F.to_utc_timestamp(_col(instant), F.current_timezone()))
+    return F.add_months(F.trunc(day, "month"), 1)

@@ -27,6 +27,11 @@ def star_slice(spark: SparkSession, source_dir: str) -> DataFrame:
     return measures.star_slice(star_schema(Layers(spark, source_dir)))
 
 
+def kpi_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seven measures under every combination of area, country, region and year."""
+    return measures.kpi_cube(star_schema(Layers(spark, source_dir)))
+
+
 def measure_batch_release_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of batches released, per product."""
     return measures.batch_release_rate(Layers(spark, source_dir).fact_batch_release())

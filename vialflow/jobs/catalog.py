@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import analytics, audit, conformed, governed, publishing, quality, scans, star, streams
+from . import analytics, audit, conformed, governed, history, publishing, quality, scans, star, streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -51,6 +51,8 @@ JOBS: dict[str, Job] = {
     "measure_on_time_shipments": analytics.measure_on_time_shipments,
     "measure_inventory_below_reorder": analytics.measure_inventory_below_reorder,
     "measure_sae_rate_yoy": analytics.measure_sae_rate_yoy,
+    "kpi_cube": analytics.kpi_cube,
+    "gold_summary_history": history.gold_summary_history,
     "report_shipment_trend": analytics.report_shipment_trend,
     "report_excursion_by_dc": analytics.report_excursion_by_dc,
     "report_reorder_alerts": analytics.report_reorder_alerts,

@@ -6,9 +6,10 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.dates import month_end
 from ..operators import quality
 from ..plans.entities import ENTITIES, INGESTED_TS, LANDED_TS
 from ..plans.model import Layers
@@ -99,12 +100,6 @@ def dq_freshness_max_age(spark: SparkSession, source_dir: str, run_ts: dt.dateti
         for table, entity in FRESH_SOURCES.items()])
 
 
-def month_end(ts: str) -> Column:
-    """The first day of the month after a timestamp's month in UTC."""
-    day = F.to_date(F.to_utc_timestamp(F.col(ts), F.current_timezone()))
-    return F.add_months(F.trunc(day, "month"), 1)
-
-
 def dq_monthly_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 25 checks as they stood at the end of each landing month, with
     regressions marked."""

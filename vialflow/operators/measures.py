@@ -9,11 +9,13 @@ one join task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import rules
-from .star import Additive, Relationship, Star
+from .star import Additive, Relationship, Star, subsets
 
 # The one-to-many relationships of the star: (one table, key, many table, foreign key).
 RELATIONSHIPS = (
@@ -147,3 +149,63 @@ def inventory_below_reorder(fact_inventory: DataFrame, dim_dc: DataFrame) -> Dat
     return result.select("region", "latest_snapshot_date",
                          F.coalesce(F.col("dcs_below_reorder"), F.lit(0)).cast("bigint")
                          .alias("dcs_below_reorder"))
+
+
+# The attributes that dashboards group by, in reporting order.
+ATTRIBUTES = {"area": ("dim_product", "therapeutic_area"), "country": ("dim_site", "country"),
+              "region": ("dim_distribution_center", "region"), "year": ("dim_date", "year")}
+
+
+def count_of(name: str, flag: str | Column | None = None) -> Additive:
+    """A component that counts the fact's rows, or those with a true ``flag``."""
+    return Additive(name, lambda: F.count("*") if flag is None else F.count_if(flag if isinstance(flag, Column) else F.col(flag)))
+
+
+def cube_rows(df: DataFrame, measure: str, value: Column) -> DataFrame:
+    """Rows of the cube from a slice, whose columns are named as in ``ATTRIBUTES``."""
+    types = {"year": "int"}
+    return df.select(F.lit(measure).alias("measure"), "grouped_by", *[
+        (F.col(a) if a in df.columns else F.lit(None)).cast(types.get(a, "string")).alias(a) for a in ATTRIBUTES],
+        value.cast("double").alias("value"))
+
+
+def kpi_cube(star: Star) -> DataFrame:
+    """The dashboard's measures under every combination of the attributes that reach
+    their fact: ``measure``, ``grouped_by`` (the attributes grouped, joined by
+    commas), the attributes' values and ``value``.
+
+    Each fact is sliced once at the finest grain; the coarser groupings add up that
+    small result.
+    """
+    def sliced(star: Star, fact: str, names: list[str], *components: Additive) -> DataFrame:
+        by = [ATTRIBUTES[name] for name in names]
+        finest = star.slice(fact, by, components, {c.name: lambda c=c: F.col(c.name) for c in components})
+        renamed = finest.toDF(*names, *[c.name for c in components])
+        return subsets(renamed, names).groupBy("grouped_by", *names).agg(*[F.sum(c.name).alias(c.name) for c in components])
+
+    batches = sliced(star, "fact_batch_release", ["area"], count_of("n"), count_of("released", "is_released"),
+                     Additive("days", lambda: F.coalesce(F.sum("days_to_release"), F.lit(0))),
+                     Additive("dated", lambda: F.count("days_to_release")))
+    shipments = sliced(star, "fact_shipment", list(ATTRIBUTES), count_of("n"), count_of("excursions", "temperature_excursion_flag"),
+                       Additive("on_time", lambda: F.count_if(rules.is_on_time("transit_days"))))
+    events_by = ["area", "country", "year"]
+    sae_rate = rules.fraction("sae", "n")
+    events = sliced(star, "fact_adverse_event", events_by, count_of("n"), count_of("sae", "is_serious"))
+    earlier = sliced(star.year_earlier(), "fact_adverse_event", events_by, count_of("n"), count_of("sae", "is_serious"))
+    earlier = earlier.where("year is not null").select(
+        F.col("grouped_by").alias("_set"), *[F.col(a).alias(f"_{a}") for a in events_by], sae_rate.alias("earlier_rate"))
+    same = reduce(Column.__and__, [F.col(a).eqNullSafe(F.col(f"_{a}")) for a in events_by], F.col("grouped_by") == F.col("_set"))
+    yearly = events.where(F.col("grouped_by").endswith("year")).join(earlier, same, "left")
+    stock_by = ["area", "region", "year"]
+    below = star.latest_distinct("fact_inventory_snapshot", [ATTRIBUTES[a] for a in stock_by], "dc_id", "snapshot_date",
+                                 "is_below_reorder", every_subset=True)
+    below = below.withColumnRenamed("therapeutic_area", "area").withColumn(
+        "grouped_by", F.replace("grouped_by", F.lit("therapeutic_area"), F.lit("area")))
+    return reduce(DataFrame.union, [
+        cube_rows(batches, "release_rate", rules.fraction("released", "n")),
+        cube_rows(batches, "avg_days_to_release", rules.fraction("days", "dated")),
+        cube_rows(shipments, "excursion_rate", rules.fraction("excursions", "n")),
+        cube_rows(shipments, "on_time_shipments", F.col("on_time")),
+        cube_rows(events, "sae_rate", sae_rate),
+        cube_rows(yearly, "sae_rate_yoy", sae_rate - F.col("earlier_rate")),
+        cube_rows(below, "dcs_below_reorder", F.col("flagged"))])

@@ -7,6 +7,10 @@ smaller result to the dimensions and re-aggregates by the requested
 attributes. Ratios are computed last from the summed components, never by
 averaging stored rates. Joins are left outer, so a fact row whose key has no
 match lands in the NULL group of that attribute and is never dropped.
+
+Not every measure adds up. ``latest_distinct`` evaluates counts that hold for the
+latest date of a selection, and ``year_earlier`` moves any selection back by a year.
+``subsets`` evaluates a slice under all combinations of its attributes at once.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ import datetime as dt
 from collections import deque
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,6 +97,35 @@ class Additive:
     expr: Callable[[], Column]
 
 
+def subsets(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """``df`` once for every subset of the attributes ``names``: those outside it are
+    NULL, and ``grouped_by`` lists those in it, joined by commas. Meant for slices,
+    which have few rows however large the fact is."""
+    rows = []
+    for size in range(len(names) + 1):
+        for kept in combinations(names, size):
+            values = [(F.col(n) if n in kept else F.lit(None).cast(df.schema[n].dataType)).alias(n) for n in names]
+            rows.append(F.struct(F.lit(",".join(kept)).alias("grouped_by"), *values))
+    others = [c for c in df.columns if c not in names]
+    return df.select(*others, F.inline(F.array(*rows)))
+
+
+def latest_distinct(rows: DataFrame, by: Sequence[str], key: str, date: str, flag: str) -> DataFrame:
+    """Per group: its latest ``date`` and the number of different ``key`` values with
+    a true ``flag`` on that date (``flagged``; 0 for a group without any date).
+
+    Each key is first reduced to its own latest date, then keys with the same one
+    are counted, and the count of the latest date is kept. No step gathers a group.
+    """
+    last = F.max(F.struct(F.col(date).alias("date"), F.coalesce(flag, F.lit(False)).alias("flag"))).alias("last")
+    counts = F.count_if(F.col("last.flag") & F.col(key).isNotNull()).alias("n")
+    return (rows.groupBy(*by, key).agg(last)
+            .groupBy(*by, F.col("last.date").alias("_date")).agg(counts)
+            .groupBy(*by).agg(F.max(F.struct("_date", "n")).alias("last"))
+            .select(*by, F.col("last._date").alias("latest_date"),
+                    F.when(F.col("last._date").isNull(), 0).otherwise(F.col("last.n")).alias("flagged")))
+
+
 class Star:
     """Tables of a star schema and the relationships between them."""
 
@@ -155,7 +189,8 @@ class Star:
             side = self.tables[rel.one].select(
                 *[F.col(c).alias(f"{alias}_{c}") for c in sorted(entry["cols"])])
             if rel.bounded:
-                side = F.broadcast(side)
+                # A calendar moved by a year can have a day twice.
+                side = F.broadcast(side.distinct())
             current = current.join(side, F.col(key_col) == F.col(f"{alias}_{rel.pk}"), "left")
 
         out_cols = []
@@ -176,3 +211,31 @@ class Star:
         names = [column for (_, column) in by]
         return summed.select(*[F.col(f"_a{i}").alias(n) for i, n in enumerate(names)],
                              *[expr().alias(name) for name, expr in measures.items()])
+
+    def latest_distinct(self, fact: str, by: Sequence[tuple[str, str]], key: str, date: str, flag: str,
+                        where: Sequence[tuple[str, str, Callable[[Column], Column]]] = (),
+                        every_subset: bool = False) -> DataFrame:
+        """``latest_distinct`` of the fact's rows under a grouping and filters of
+        related tables; with ``every_subset``, under all subsets of the grouping."""
+        rows = self.slice(fact, [*by, (fact, key), (fact, date)],
+                          [Additive("_flagged", lambda: F.count_if(F.col(flag)))],
+                          {"_flag": lambda: F.col("_flagged") > 0}, where)
+        names = [column for _, column in by]
+        if every_subset:
+            rows, names = subsets(rows, names), ["grouped_by", *names]
+        return latest_distinct(rows, names, key, date, "_flag")
+
+    def year_earlier(self, calendar: str = "dim_date", date: str = "calendar_date") -> Star:
+        """The same star, in which every selection of dates stands for the dates a
+        year before, as far as the calendar holds them.
+
+        The last day of a month stands for the rest of that month a year before, so
+        February always covers a leap day.
+        """
+        days = self.tables[calendar]
+        before = F.add_months(date, -12)
+        whole_month = F.when(F.col(date) == F.last_day(date), F.last_day(before)).otherwise(before)
+        moved = (days.withColumn("_before", F.explode(F.sequence(before, whole_month)))
+                 .join(F.broadcast(days.select(F.col(date).alias("_known"))), F.col("_before") == F.col("_known"))
+                 .withColumn("date_key", date_key("_before")).select(*days.columns))
+        return Star({**self.tables, calendar: moved}, self.relationships)

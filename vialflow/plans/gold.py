@@ -42,34 +42,38 @@ def dim_distribution_center(silver_dcs: DataFrame) -> DataFrame:
     return silver_dcs.select(*DIM_DC_COLUMNS)
 
 
-def fact_batch_release(silver_batches: DataFrame) -> DataFrame:
-    """One row per batch with release flags and days to release (any status)."""
+def fact_batch_release(silver_batches: DataFrame, *also: str) -> DataFrame:
+    """One row per batch with release flags and days to release (any status);
+    columns named in ``also`` are kept."""
     return silver_batches.select(
         "batch_id", "product_id", "manufacture_date", "expiry_date", "batch_size_units",
         "qc_status",
         (F.col("qc_status") == F.lit("Released")).alias("is_released"),
         (F.col("qc_status") == F.lit("Rejected")).alias("is_rejected"),
         rules.days_to_release("manufacture_date", "qc_release_date").alias("days_to_release"),
+        *also,
     )
 
 
-def fact_shipment(silver_shipments: DataFrame) -> DataFrame:
+def fact_shipment(silver_shipments: DataFrame, *also: str) -> DataFrame:
     """One row per shipment with its ship date key and transit days."""
     return silver_shipments.select(
         "shipment_id", "batch_id", "dc_id", "site_id", "ship_date", "received_date",
         date_key("ship_date").alias("ship_date_key"),
         "quantity_units", "carrier", "temperature_excursion_flag",
         rules.transit_days("ship_date", "received_date").alias("transit_days"),
+        *also,
     )
 
 
-def fact_adverse_event(silver_events: DataFrame) -> DataFrame:
+def fact_adverse_event(silver_events: DataFrame, *also: str) -> DataFrame:
     """One row per adverse event with its report date key and serious flag."""
     return silver_events.select(
         "event_id", "batch_id", "site_id", "report_date",
         date_key("report_date").alias("report_date_key"),
         "severity", "event_type", "patient_age_band", "patient_sex", "reconciled_flag",
         rules.is_serious_event("severity").alias("is_serious"),
+        *also,
     )
 
 

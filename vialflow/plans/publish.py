@@ -166,8 +166,27 @@ def describe_columns(spark: SparkSession, name: str, schema: str = DEFAULT_SCHEM
 
 def materialize(spark: SparkSession, df: DataFrame, name: str, path: str, comment: str = "",
                 properties: Mapping[str, str] | None = None,
-                schema: str = DEFAULT_SCHEMA) -> DataFrame:
+                schema: str = DEFAULT_SCHEMA, partition_by: str | None = None,
+                bucket_by: tuple[str, int] | None = None) -> DataFrame:
     """Overwrite ``path`` with ``df``, register it as table ``name`` and return
-    the stored table."""
-    df.write.mode("overwrite").parquet(path)
-    return spark.table(register_table(spark, name, path, comment, properties, schema))
+    the stored table.
+
+    ``partition_by`` stores a folder for each value of a column, so filters on it
+    read only those. ``bucket_by`` (column and number of buckets) deals rows into
+    files by the column's hash, so tables bucketed alike join without a shuffle.
+    """
+    if bucket_by is None:
+        writer = df.write.mode("overwrite")
+        (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
+        return spark.table(register_table(spark, name, path, comment, properties, schema))
+    column, buckets = bucket_by
+    full = qualified(name, schema)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS spark_catalog.{schema}")
+    spark.sql(f"DROP TABLE IF EXISTS {full}")
+    writer = df.write.mode("overwrite").format("parquet").option("path", path).bucketBy(buckets, column).sortBy(column)
+    (writer.partitionBy(partition_by) if partition_by else writer).saveAsTable(full)
+    comment_sql = comment.replace("'", "\\'")
+    spark.sql(f"COMMENT ON TABLE {full} IS '{comment_sql}'")
+    for key, value in (properties or {}).items():
+        spark.sql(f"ALTER TABLE {full} SET TBLPROPERTIES ('{key}' = '{value}')")
+    return spark.table(full)
