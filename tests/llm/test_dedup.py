@@ -34,7 +34,7 @@ def test_exact_groups(spark):
     kept = drop_exact_duplicates(spark, docs)
     assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {2, 5, 6, 7, 8}
     assert exact_duplicates(spark, docs.limit(0)).count() == 0
-    assert drop_exact_duplicates(spark, spark.createDataFrame([(None, "q"), (None, "q")], "doc_id long, text string")).count() == 2
+    assert drop_exact_duplicates(spark, spark.createDataFrame([(None, "q"), (None, "q")], "doc_id long, text string")).count() == 1
 
 
 def test_directory_splits_overfull_buckets(spark):

@@ -1,8 +1,8 @@
-"""Connected components of a link table, computed with joins."""
+"""Steps shared by the operators that find groups of documents."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vialflow.session import scratch_path
@@ -53,3 +53,31 @@ def smallest_reachable(spark: SparkSession, links: DataFrame) -> DataFrame:
         state = summary
         stars = hang_on_smallest(edges, larger_only=True)
         edges = stored(spark, hang_on_smallest(stars, larger_only=False), "links")
+
+
+def text_digest(text: str = "text") -> Column:
+    """SHA-256 of a text column; NULL counts as empty."""
+    return F.unhex(F.sha2(F.coalesce(F.col(text).cast("string"), F.lit("")), 256))
+
+
+def without_copies(docs: DataFrame, digest: Column, found: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``found`` keeps, one of each; columns unchanged.
+
+    ``found`` has a row for each of ``docs`` with its ``doc_id``, the ``digest`` of its
+    text and whether it is ``kept``. Ids may be missing or used for several texts, so
+    rows are told apart by id and digest. Of rows that share both, one stays.
+    """
+    def among(rows: DataFrame) -> Column:
+        return F.col("doc_id").eqNullSafe(rows["_id"]) & (F.col("_digest") == rows["_found_digest"])
+
+    keys = [F.col("doc_id").alias("_id"), F.col("digest").alias("_found_digest")]
+    left = docs.withColumn("_digest", digest)
+    dropped = found.where("not kept").select(*keys).distinct()
+    left = left.join(dropped, among(dropped), "left_anti")
+    repeated = found.where("kept").groupBy(*keys).count().where("count > 1")
+    if not repeated.isEmpty():
+        one = Window.partitionBy("doc_id", "_digest").orderBy(F.desc(F.char_length("text")), "text")
+        first = (left.join(repeated, among(repeated), "left_semi").withColumn("_copy", F.row_number().over(one))
+                 .where("_copy = 1").drop("_copy"))
+        left = left.join(repeated, among(repeated), "left_anti").union(first)
+    return left.select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -12,10 +12,13 @@ it does behind an inserted or a missing word. Items are compared in overlapping
 passages of 50 words. That misses nothing: a longer stretch always holds one of
 13 to 25 words with as large a share, and every such stretch lies in a passage.
 
-Defined results for odd input: NULL or empty texts contain nothing; items with
-fewer than 13 words are looked for as a whole, and those with fewer words than
-the shortest mask are too short to tell a leak from chance and match nothing; repeated rows or items give the same finding once; rows with a
-NULL id can't be named and stay; empty tables give an empty result.
+Items with fewer than 13 words are looked for as a whole, and those with fewer words
+than the shortest mask have to stand in the document word by word.
+
+Defined results for odd input: NULL or empty texts contain nothing; items of one or two
+words can't be told from chance and match nothing; repeated rows or items give the same
+finding once; ``find_leaks`` leaves out rows with a NULL id, which can't be named, and
+``drop_contaminated`` judges every row by its text; empty tables give an empty result.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vialflow.llm.components import stored
+from vialflow.llm.components import stored, text_digest
 from vialflow.llm.words import hash_at, small_enough_to_broadcast, with_positions, words_of
 
 # Words that each seed looks at (1) and ignores (0). Together they hit every
@@ -32,6 +35,7 @@ from vialflow.llm.words import hash_at, small_enough_to_broadcast, with_position
 MASKS = ("11101011", "11001000111", "11010010011")
 PASSAGE_WORDS = 50
 MIN_WORDS = 13
+SHORTEST_ITEM = 3
 MIN_SHARE = 0.8
 
 
@@ -110,7 +114,31 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
     places = (hits.join(small_enough_to_broadcast(passages), "passage_id").join(hit_texts, "doc_id")
               .select("doc_id", "item_id", "passage", "place",
                       F.transform(around, lambda k: F.get("words", k)).alias("found")))
-    return best_of_places(places, min_share)
+    leaks = best_of_places(places, min_share)
+    short = find_short_items(texts, benchmark)
+    return leaks if short is None else leaks.union(short)
+
+
+def find_short_items(texts: DataFrame, benchmark: DataFrame) -> DataFrame | None:
+    """Findings of items that are shorter than the shortest mask, where exactly these
+    words stand; None if there are no such items."""
+    size = F.size("item_words")
+    items = (benchmark.select("item_id", words_of(F.col("text")).alias("item_words"))
+             .where(size.between(SHORTEST_ITEM, min(map(len, MASKS)) - 1)).distinct())
+    sizes = sorted(row[0] for row in items.select(size).distinct().collect())       # five at most
+    if not sizes:
+        return None
+
+    def mark(words: str, n: int) -> Column:
+        return F.when(F.col("at") + n <= F.size(words), hash_at(words, list(range(n)), n))
+
+    known = items.withColumn("at", F.lit(0)).select(
+        "item_id", "item_words", F.coalesce(*[F.when(size == n, mark("item_words", n)) for n in sizes]).alias("mark"))
+    return (with_positions(texts, "words", sizes[0]).withColumn("mark", F.explode(F.array(*[mark("words", n) for n in sizes])))
+            .join(small_enough_to_broadcast(known), "mark")
+            .where(F.slice("words", F.col("at") + 1, size) == F.col("item_words"))
+            .groupBy("doc_id", "item_id").agg(F.min("at").alias("first_word"), F.first(size).alias("n_words"))
+            .select("doc_id", "item_id", F.lit(1.0).alias("share"), "first_word", "n_words"))
 
 
 def best_of_places(places: DataFrame, min_share: float) -> DataFrame:
@@ -132,6 +160,9 @@ def best_of_places(places: DataFrame, min_share: float) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without those that contain a benchmark passage; columns unchanged."""
-    leaking = find_leaks(docs, benchmark).select(F.col("doc_id").alias("leaking_id")).distinct()
-    return docs.join(leaking, docs["doc_id"] == leaking["leaking_id"], "left_anti")
+    """``docs`` without those that contain a benchmark passage; columns unchanged.
+    Rows are named by their texts, so ids may be missing or used twice."""
+    named = docs.select(text_digest().alias("doc_id"), "text")
+    leaking = find_leaks(named, benchmark).select(F.col("doc_id").alias("_leaking")).distinct()
+    return (docs.withColumn("_digest", text_digest()).join(leaking, F.col("_digest") == F.col("_leaking"), "left_anti")
+            .select(*[F.col(f"`{c}`") for c in docs.columns]))

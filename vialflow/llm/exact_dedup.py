@@ -7,8 +7,8 @@ and the text itself, so a hash collision never merges different texts. The bucke
 is a label: groups are dealt out by all three, not by bucket.
 
 Defined results for odd input: a NULL text counts as empty; rows with a NULL id
-are counted, and stay only in groups without any id; of rows that repeat the
-staying row's id all are marked as kept; an empty table gives an empty result.
+are counted; of rows that repeat the staying row's id all are marked as kept, and
+``drop_exact_duplicates`` leaves one of them; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vialflow.llm.components import stored
+from vialflow.llm.components import stored, without_copies
 
 BUCKET_ENTRIES = 200_000
 MAX_DEPTH = 16
@@ -77,8 +77,6 @@ def exact_duplicates(spark: SparkSession, docs: DataFrame,
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows that have an equal text elsewhere which stays;
-    all columns unchanged. Rows without an id stay."""
-    extra = (exact_duplicates(spark, docs).where("not kept")
-             .select(F.col("doc_id").alias("dropped_id")).distinct())
-    return docs.join(extra, docs["doc_id"] == extra["dropped_id"], "left_anti")
+    """One row of each group of ``docs`` with equal texts, all columns unchanged."""
+    found = exact_duplicates(spark, docs).select("doc_id", F.unhex("text_sha256").alias("digest"), "kept")
+    return without_copies(docs, F.unhex(F.sha2(without_blanks(F.col("text")), 256)), stored(spark, found, "exact-copies"))

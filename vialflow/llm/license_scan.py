@@ -6,13 +6,19 @@ taken from the text. MinHash signatures of window and notice are cut into bands,
 and a window retrieves the notices with which it shares a band. A window that
 holds 80% of a notice's shingles has a similarity of 0.5 or more with it, and
 then shares one of the 24 bands of two values with a probability over 99.9%.
-What is retrieved is verified on the exact shingles.
+What is retrieved is verified on the exact shingles. Those that hold a number have to
+be there all, so versions aren't mixed up.
+
+Notices resemble each other, and a longer one may contain a shorter one. So notices
+compete for the words of a text: each word goes to the notice that fits most words
+around it, and only notices that win most of their own words are reported.
 
 A notice with fewer than five words is one shingle of all its words, so it's
 found where exactly these words stand.
 
 Defined results for odd input: NULL or empty texts hold no notice; notices
-without words are never found; repeated rows of a text give one finding; an empty table gives an empty result.
+without words are never found; repeated rows of a text give one finding; texts that
+share an id count as one document; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -62,8 +68,8 @@ def with_bands(df: DataFrame) -> DataFrame:
 
 
 def find_short_notices(texts: DataFrame, templates: DataFrame) -> DataFrame:
-    """``doc_id``, ``license_id``, ``first_word`` and ``containment`` (always 1)
-    of every place in ``words`` where a notice of fewer than five words stands."""
+    """Every place in ``words`` where a notice of fewer than five words stands, as in
+    ``fitting_notices``."""
     def marks(words: str) -> list[Column]:
         return [F.when(F.col("at") + n <= F.size(words), hash_at(words, list(range(n)), n))
                 for n in range(1, SHINGLE_WORDS)]
@@ -74,13 +80,39 @@ def find_short_notices(texts: DataFrame, templates: DataFrame) -> DataFrame:
     return (with_positions(texts, "words", 1).withColumn("mark", F.explode(F.array(*marks("words"))))
             .join(small_enough_to_broadcast(known), "mark")
             .where(F.slice("words", F.col("at") + 1, size) == F.col("template_words"))
-            .select("doc_id", "license_id", F.col("at").alias("first_word"), F.lit(1.0).alias("containment")))
+            .select("doc_id", "license_id", F.col("at").alias("first_word"), size.alias("fitting_words"),
+                    F.lit(1.0).alias("containment"), (F.col("at") + size).alias("end_word")))
+
+
+def fitting_notices(banded: DataFrame, known: DataFrame, min_containment: float) -> DataFrame:
+    """Notices that windows with the same band really contain: ``first_word`` to
+    ``end_word`` (exclusive) of the place, its ``fitting_words`` and ``containment``."""
+    common = F.array_intersect("shingles", "template")
+
+    def place(shingle: Column) -> Column:
+        return F.col("first_word") + F.array_position("shingles", shingle) - 1
+
+    return (banded.join(small_enough_to_broadcast(known), "band").withColumn("common", common)
+            .withColumn("containment", F.size("common") / F.size("template"))
+            .where((F.col("containment") >= min_containment) & (F.size(F.array_except("numbered", "common")) == 0))
+            .select("doc_id", "license_id", place(F.get("common", F.lit(0))).cast("int").alias("first_word"),
+                    (F.size("common") + SHINGLE_WORDS - 1).alias("fitting_words"), "containment",
+                    (place(F.element_at("common", -1)) + SHINGLE_WORDS).cast("int").alias("end_word")))
+
+
+def best_fitting(found: DataFrame) -> DataFrame:
+    """The notices of ``found`` that win over half of their words against others."""
+    claim = F.struct("fitting_words", "containment", "license_id", "first_word", "end_word")
+    words = found.distinct().withColumn("word", F.explode(F.sequence("first_word", F.greatest("first_word", F.col("end_word") - 1))))
+    won = (words.groupBy("doc_id", "word").agg(F.max(claim).alias("claim"))
+           .groupBy("doc_id", "claim").agg(F.count("*").alias("won")))
+    return won.where(2 * F.col("won") > F.col("claim.end_word") - F.col("claim.first_word")).select("doc_id", "claim.*")
 
 
 def find_licenses(spark: SparkSession, docs: DataFrame, notices: DataFrame | None = None,
                   min_containment: float = MIN_CONTAINMENT) -> DataFrame:
     """``doc_id``, ``license_id``, ``containment`` (the largest share of a
-    notice's shingles found in one window) and ``first_word`` of that window."""
+    notice's shingles found in one place) and ``first_word`` of that place."""
     notices = known_notices(spark) if notices is None else notices
     all_templates = notices.select("license_id", words_of(F.col("text")).alias("template_words"))
     templates = all_templates.where(F.size("template_words") >= SHINGLE_WORDS)
@@ -104,12 +136,9 @@ def find_licenses(spark: SparkSession, docs: DataFrame, notices: DataFrame | Non
                .where(F.size("window") >= SHINGLE_WORDS).distinct())
     banded = with_bands(windows.withColumn("shingles", shingles(F.col("window"))).drop("window"))
     known = with_bands(templates.select("license_id", shingles(F.col("template_words")).alias("shingles")))
-    known = known.select("band", "license_id", F.col("shingles").alias("template"))
-    share = F.size(F.array_intersect("shingles", "template")) / F.size("template")
-    return (banded.join(small_enough_to_broadcast(known), "band")
-            .select("doc_id", "license_id", "first_word", share.alias("containment"))
-            .where(F.col("containment") >= min_containment)
-            .union(find_short_notices(whole, all_templates))
-            .groupBy("doc_id", "license_id")
+    known = known.select("band", "license_id", F.col("shingles").alias("template"),
+                         F.filter("shingles", lambda s: s.rlike("[0-9]")).alias("numbered"))
+    found = fitting_notices(banded, known, min_containment).union(find_short_notices(whole, all_templates))
+    return (best_fitting(found).groupBy("doc_id", "license_id")
             .agg(F.max(F.struct("containment", (-F.col("first_word")).alias("before"))).alias("best"))
             .select("doc_id", "license_id", "best.containment", (-F.col("best.before")).alias("first_word")))

@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vialflow.llm.components import smallest_reachable, stored
+from vialflow.llm.components import smallest_reachable, stored, text_digest, without_copies
 
 MAX_DISTANCE = 4
 SHINGLE_WORDS = 4
@@ -205,9 +205,10 @@ def simhash_components(spark: SparkSession, docs: DataFrame, words_per_shingle:
 
 
 def keep_first_of_each(spark: SparkSession, docs: DataFrame, **options) -> DataFrame:
-    """``docs`` without the rows that are near-duplicates of another one: the
-    row with the smallest id of each component stays, all of its columns
-    unchanged. Rows that share that id stay together; rows without an id stay."""
-    found = simhash_components(spark, docs, **options)
-    extra = (found.where("doc_id != component_id").select(F.col("doc_id").alias("dropped_id")).distinct())
-    return docs.join(extra, docs["doc_id"] == extra["dropped_id"], "left_anti")
+    """One row of each group of near-duplicates in ``docs``, all columns unchanged:
+    the one with the smallest id. A row without an id stays only in a group that has
+    no ids. Ids may be used for several texts; the rows are judged one by one."""
+    row = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", text_digest().alias("digest"))
+    found = simhash_components(spark, docs.select(row.alias("doc_id"), "text"), **options)
+    return without_copies(docs, text_digest(), stored(spark, found.select(
+        "doc_id.doc_id", "doc_id.digest", (F.col("doc_id") == F.col("component_id")).alias("kept")), "near-copies"))

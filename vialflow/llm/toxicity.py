@@ -116,32 +116,59 @@ def fit_toxicity(labelled: DataFrame, settings: Ftrl = Ftrl(),
     return model["at"].to_numpy(), model["weight"].to_numpy()
 
 
+def dense_weights(model: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    dense = np.zeros((1 << BUCKET_BITS) + 1, np.float32)
+    dense[model[0]] = model[1]
+    return dense
+
+
+def scores_of(texts: pa.Array, dense: np.ndarray) -> np.ndarray:
+    """Probability that each whole text is toxic."""
+    sums = []
+    for text in texts:
+        found = features(text.as_py())
+        telling = np.unique(found[dense[found] != 0])
+        sums.append(dense[-1] + dense[telling].sum(dtype=np.float64))
+    return 1 / (1 + np.exp(-np.array(sums, np.float64)))
+
+
 def score_toxicity(spark: SparkSession, docs: DataFrame, model: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     """``doc_id`` and ``score``, the probability that the whole text is toxic."""
     weights = spark.sparkContext.broadcast(model)
     doc_type = docs.schema["doc_id"].dataType.simpleString()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        dense = np.zeros((1 << BUCKET_BITS) + 1, np.float32)
-        dense[weights.value[0]] = weights.value[1]
+        dense = dense_weights(weights.value)
         for batch in batches:
-            sums = []
-            for text in batch.column(1):
-                found = features(text.as_py())
-                telling = np.unique(found[dense[found] != 0])
-                sums.append(dense[-1] + dense[telling].sum(dtype=np.float64))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(1 / (1 + np.exp(-np.array(sums, np.float64))))],
-                ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores_of(batch.column(1), dense))],
+                                             ["doc_id", "score"])
 
     return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(
         score, f"doc_id {doc_type}, score double")
 
 
+def drop_toxic(spark: SparkSession, docs: DataFrame, model: tuple[np.ndarray, np.ndarray],
+               toxic_from: float) -> DataFrame:
+    """The rows of ``docs`` with a score below ``toxic_from``, unchanged. Each row is
+    judged by its own text, so repeated or missing ids don't matter."""
+    weights = spark.sparkContext.broadcast(model)
+    at = docs.columns.index("text")
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        dense = dense_weights(weights.value)
+        for batch in batches:
+            yield batch.filter(pa.array(scores_of(batch.column(at), dense) < toxic_from))
+
+    return docs.mapInArrow(clean, docs.schema)
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, may_train: Column) -> DataFrame:
+    """Texts of ``docs`` with the ``labels`` whose rows fulfil ``may_train``."""
+    return docs.select("doc_id", "text").join(labels.where(may_train).select("doc_id", "toxic"), "doc_id")
+
+
 def train_and_score(spark: SparkSession, docs: DataFrame, labels: DataFrame,
                     may_train: Column) -> DataFrame:
     """Scores of all ``docs`` by a model of the ``labels`` (``doc_id``,
     ``toxic``) whose rows fulfil ``may_train``."""
-    labelled = docs.select("doc_id", "text").join(
-        labels.where(may_train).select("doc_id", "toxic"), "doc_id")
-    return score_toxicity(spark, docs, fit_toxicity(labelled))
+    return score_toxicity(spark, docs, fit_toxicity(labelled_texts(docs, labels, may_train)))

@@ -13,10 +13,16 @@ BROADCAST_BYTES = 100_000_000
 ROW_BYTES = 32
 
 
+# Scripts written without blanks between words; each of their letters is a word.
+UNSPACED = "".join(rf"\p{{Is{script}}}" for script in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
+WORD = rf"[{UNSPACED}&&\p{{L}}]|[\p{{L}}\p{{N}}&&[^{UNSPACED}]]+"
+
+
 def words_of(text: Column) -> Column:
-    """Lower-case runs of letters and digits; NULL and empty texts have none."""
+    """Lower-case runs of letters and digits, and single letters of scripts without
+    blanks; NULL and empty texts have none."""
     lowered = F.lower(F.coalesce(text.cast("string"), F.lit("")))
-    return F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
+    return F.regexp_extract_all(lowered, F.lit(WORD), F.lit(0))
 
 
 def with_positions(df: DataFrame, words: str, span: int) -> DataFrame:
