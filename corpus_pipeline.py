@@ -3,12 +3,16 @@
 ``run`` applies the stages in order. Each stage's result is written to the
 shared folder and read again by the next, so a lost executor costs at most the
 work of one stage.
+
+Stages judge rows by their texts, never by their ids alone. Ids may be missing,
+repeated or used for several texts: no text is lost with another one's id, and of rows
+that are repeated whole one stays. NULL texts count as empty. An empty table passes
+through all stages as such.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vialflow.llm.components import stored
 from vialflow.llm.decontamination import drop_contaminated
@@ -16,16 +20,14 @@ from vialflow.llm.exact_dedup import drop_exact_duplicates
 from vialflow.llm.packing import pack_documents
 from vialflow.llm.queries import TOXIC_FROM, held_out, vocabulary_path
 from vialflow.llm.simhash_dedup import keep_first_of_each
-from vialflow.llm.toxicity import train_and_score
+from vialflow.llm.toxicity import drop_toxic, fit_toxicity, labelled_texts
 from vialflow.sources.tables import read_landing_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model doesn't reject."""
     labels = read_landing_table(spark, sf_dir, "labels")
-    scores = train_and_score(spark, docs, labels, ~held_out())
-    toxic = scores.where(F.col("score") >= TOXIC_FROM).select(F.col("doc_id").alias("toxic_id")).distinct()
-    return docs.join(toxic, docs["doc_id"] == toxic["toxic_id"], "left_anti")
+    return drop_toxic(spark, docs, fit_toxicity(labelled_texts(docs, labels, ~held_out())), TOXIC_FROM)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
