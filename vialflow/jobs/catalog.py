@@ -77,6 +77,7 @@ JOBS: dict[str, Job] = {
     "row_filter": governed.row_filter_view,
     "column_tags": governed.column_tags,
     "governed_views": governed.governed_views,
+    "access_review": governed.access_review,
     "governed_export": governed.governed_export,
     "landing_reconciliation": audit.landing_reconciliation,
     "record_change_log": audit.record_change_log,
@@ -87,6 +88,7 @@ JOBS: dict[str, Job] = {
     "csv_typed_scan": scans.csv_typed_scan,
     "csv_extensionless_scan": scans.csv_extensionless_scan,
     "json_lines_raw_scan": scans.json_lines_raw_scan,
+    "versioned_export": history.versioned_export,
     "export_tables": publishing.export_tables,
     "register_external_table": publishing.register_external_table,
     "serving_views": publishing.serving_views,

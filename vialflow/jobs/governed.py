@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import governance
 from ..operators.governance import (ADMIN_GROUP, DEFAULT_TAGS, column_mask,
                                     governed_views as apply_policies,
                                     is_member, list_tags, row_filter,
@@ -74,3 +75,9 @@ def governed_export(spark: SparkSession, source_dir: str,
     tables["dim_site"] = column_mask(tables["dim_site"], member)
     tables["fact_adverse_event"] = row_filter(tables["fact_adverse_event"], member)
     return export_tables(spark, tables, root)
+
+
+def access_review(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What every user sees of the masked investigators and the restricted events."""
+    layers = Layers(spark, source_dir)
+    return governance.access_review(layers.group_members(), layers.dim_site(), layers.fact_adverse_event())

@@ -7,8 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..plans.gold import GOLD_TABLES
 from ..plans.model import Layers
 from ..plans.summaries import HISTORY, read_history, refresh_summaries, store_dated_facts
+from ..plans.versions import publish_version, version_changes
 from ..session import scratch_path
 
 
@@ -28,3 +30,17 @@ def gold_summary_history(spark: SparkSession, source_dir: str, root: str | None
             refresh_summaries(spark, facts, root, until)
     history = read_history(spark, root)
     return (spark.createDataFrame([], HISTORY) if history is None else history).drop("run")
+
+
+DEFAULT_CUTOFF = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
+
+
+def versioned_export(spark: SparkSession, source_dir: str, root: str | None = None,
+                     cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Publish the gold tables as they stood at ``cutoff``, then as they are now, and
+    report what the second version changed."""
+    root = root or scratch_path(spark, "versions")
+    for landed_before in (cutoff, None):
+        layers = Layers(spark, source_dir, landed_before=landed_before)
+        publish_version(spark, {name: layers.gold_table(name) for name in GOLD_TABLES}, root)
+    return version_changes(spark, root)

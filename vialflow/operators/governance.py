@@ -61,12 +61,56 @@ def _require(df: DataFrame, column: str, policy: str) -> None:
         raise PolicyError(f"{policy} cannot apply: column {column!r} is missing")
 
 
+MASK_FUNCTION = "shown_to_member"
+FILTER_FUNCTION = "row_shown_to_member"
+
+
+def register_policies(spark: SparkSession) -> None:
+    """Make both policies callable from SQL in this session, given a value and whether
+    the viewer is a member. An unknown membership counts as none."""
+    spark.sql(f"""CREATE OR REPLACE TEMPORARY FUNCTION {MASK_FUNCTION}(value STRING, member BOOLEAN, masked STRING DEFAULT '{MASKED_VALUE}')
+                  RETURNS STRING RETURN CASE WHEN member THEN value ELSE masked END""")
+    spark.sql(f"""CREATE OR REPLACE TEMPORARY FUNCTION {FILTER_FUNCTION}(value STRING, member BOOLEAN, hidden STRING DEFAULT '{SERIOUS_SEVERITY}')
+                  RETURNS BOOLEAN RETURN coalesce(member, false) OR coalesce(value <> hidden, false)""")
+
+
+def access_review(members: DataFrame, dim_site: DataFrame, fact_adverse_event: DataFrame) -> DataFrame:
+    """What every user of ``members`` (``user_name``, ``group_name``) sees of the masked
+    investigators and the restricted events: one row per user and table.
+
+    Each table is counted once for members and once for others, and the users take
+    the counts of their kind, so a table is read once however many users there are.
+    """
+    spark = members.sparkSession
+    register_policies(spark)
+
+    def views(table: DataFrame, name: str, visible: str, masked: str) -> DataFrame:
+        """``visible`` and ``masked`` are SQL conditions over ``{member}``."""
+        counts = table.agg(F.count("*").alias("n"), *[
+            F.count_if(F.expr(rule.format(member=member))).alias(f"{kind}_{member}")
+            for member in ("true", "false") for kind, rule in (("visible", visible), ("masked", masked))])
+        return counts.select("n", F.inline(F.array(*[
+            F.struct(F.lit(member == "true").alias("for_admins"), F.col(f"visible_{member}").alias("visible_rows"),
+                     F.col(f"masked_{member}").alias("masked_values")) for member in ("true", "false")]))).select(
+            F.lit(name).alias("table_name"), "for_admins", "visible_rows",
+            (F.col("n") - F.col("visible_rows")).alias("hidden_rows"), "masked_values")
+
+    # A mask replaces a value if it shows something else in place of a marker.
+    tables = views(dim_site, "dim_site", "true", f"{MASK_FUNCTION}('shown', {{member}}) <> 'shown'").union(
+        views(fact_adverse_event, "fact_adverse_event", f"{FILTER_FUNCTION}(severity, {{member}})", "false"))
+    users = (members.groupBy("user_name").agg(F.array_sort(F.collect_set("group_name")).alias("groups"))
+             .withColumn("is_admin", F.array_contains("groups", ADMIN_GROUP)))
+    return users.join(F.broadcast(tables), F.col("is_admin") == F.col("for_admins")).select(     # four rows
+        "user_name", "table_name", "groups", "is_admin", "visible_rows", "hidden_rows", "masked_values")
+
+
 def column_mask(df: DataFrame, member: bool, column: str = "principal_investigator",
                 masked_value: str = MASKED_VALUE) -> DataFrame:
     """Show ``column`` to members and ``masked_value`` to everyone else, also
     where the stored value is NULL. Other columns are unchanged."""
     _require(df, column, "mask")
-    shown = F.col(column) if member else F.lit(masked_value).cast("string")
+    register_policies(df.sparkSession)
+    shown = F.call_function(MASK_FUNCTION, F.col(column), F.lit(member), F.lit(masked_value))
     return df.select(*[shown.alias(c) if c == column else F.col(c) for c in df.columns])
 
 
@@ -75,9 +119,8 @@ def row_filter(df: DataFrame, member: bool, column: str = "severity",
     """Members see every row; others only rows whose ``column`` is not NULL and
     not ``hidden_value`` (case-sensitive)."""
     _require(df, column, "row filter")
-    if member:
-        return df
-    return df.filter(F.col(column).isNotNull() & (F.col(column) != F.lit(hidden_value)))
+    register_policies(df.sparkSession)
+    return df.filter(F.call_function(FILTER_FUNCTION, F.col(column), F.lit(member), F.lit(hidden_value)))
 
 
 def viewer_view(table_name: str, viewer: str) -> str:
