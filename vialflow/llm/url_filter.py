@@ -2,8 +2,8 @@
 
 Rules decide the URLs that they fit. All others are judged by gradient-boosted
 trees on lexical features: lengths, path depth, shares of digits, character
-entropy, number of parameters, and how often labelled URLs with the same host
-suffix were blocked.
+entropy, number of parameters, and how often other labelled URLs with the same host
+suffix or first path segment were blocked.
 
 Defined results for odd input: a NULL URL or one without ``://`` has an empty
 host and path and is judged by the trees; repeated rows get the same verdict;
@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vialflow.llm.components import stored
+from vialflow.llm.words import small_enough_to_broadcast
 
 
 class Rule(NamedTuple):
@@ -43,7 +44,10 @@ RULES = (
 # Labelled URLs that the trees are fitted on, picked by a hash of the URL.
 TRAINING_URLS = 50_000
 FEATURES = ("length", "host_length", "path_length", "depth", "host_parts", "digit_share",
-            "host_digit_share", "hyphens", "entropy", "parameters", "suffix_blocked", "parent_blocked")
+            "host_digit_share", "hyphens", "entropy", "parameters", "suffix_blocked", "parent_blocked",
+            "segment_blocked", "suffix_segment_blocked")
+# Block rates lean towards the overall rate as if so many URLs more had that rate.
+PRIOR_URLS = 5
 
 
 def url_parts(url: Column) -> tuple[Column, Column, Column]:
@@ -64,7 +68,7 @@ def longest_rule(rules: tuple[Rule, ...]) -> Column:
         text = rule.host + rule.path
         fits.append(F.when(own & F.col("path").startswith(rule.path), F.struct(
             F.lit(len(text)).alias("length"), F.lit(text).alias("rule"), F.lit(rule.verdict).alias("verdict"))))
-    return F.array_max(F.array(*fits))
+    return F.array_max(F.array(*fits).cast("array<struct<length:int,rule:string,verdict:string>>"))
 
 
 def entropy(text: Column) -> Column:
@@ -76,9 +80,17 @@ def entropy(text: Column) -> Column:
         * F.log2(F.size(F.filter(characters, lambda x: x == c)) / size)))
 
 
-def with_features(urls: DataFrame, labelled: DataFrame) -> DataFrame:
-    """``urls`` with a ``features`` vector. Block rates of host suffixes come
-    from ``labelled`` and lean towards the overall rate where URLs are few."""
+def rate_keys() -> dict[str, Column]:
+    """What URLs have in common, by the feature that holds its block rate."""
+    suffix, segment = F.substring_index("host", ".", -1), F.regexp_extract("path", r"^/([^/]*)/", 1)
+    return {"suffix_blocked": suffix, "parent_blocked": F.substring_index("host", ".", -3),
+            "segment_blocked": segment, "suffix_segment_blocked": F.concat_ws("/", suffix, segment)}
+
+
+def with_features(urls: DataFrame, labelled: DataFrame, own_label: str | None = None) -> DataFrame:
+    """``urls`` with a ``features`` vector. Block rates come from ``labelled``. For rows
+    that are among these themselves, ``own_label`` names the column to leave out of
+    the rates; otherwise the trees would learn to read a row's label from its rate."""
     def digits(text: Column) -> Column:
         return F.char_length(text) - F.char_length(F.translate(text, string.digits, ""))
 
@@ -86,17 +98,20 @@ def with_features(urls: DataFrame, labelled: DataFrame) -> DataFrame:
     url, host, path = F.coalesce("url", F.lit("")), F.col("host"), F.col("path")
     size = F.greatest(F.char_length(url), F.lit(1))
     out = urls.select(
-        "*", F.substring_index("host", ".", -1).alias("suffix"), F.substring_index("host", ".", -3).alias("parent"),
-        F.char_length(url).alias("length"), F.char_length(host).alias("host_length"),
+        "*", F.char_length(url).alias("length"), F.char_length(host).alias("host_length"),
         F.char_length(path).alias("path_length"), F.regexp_count(path, F.lit("/")).alias("depth"),
         F.regexp_count(host, F.lit(r"\.")).alias("host_parts"), (digits(url) / size).alias("digit_share"),
         (digits(host) / F.greatest(F.char_length(host), F.lit(1))).alias("host_digit_share"),
         F.regexp_count(host, F.lit("-")).alias("hyphens"), entropy(url).alias("entropy"),
-        F.regexp_count("query", F.lit(r"[?&][^?&#]")).alias("parameters"))
-    for column, parts, name in (("suffix", -1, "suffix_blocked"), ("parent", -3, "parent_blocked")):
-        rates = (labelled.groupBy(F.substring_index("host", ".", parts).alias(column))
-                 .agg(((F.sum("blocked") + 20 * overall) / (F.count("*") + 20)).alias(name)))
-        out = out.join(rates, column, "left").fillna({name: -1.0})
+        F.regexp_count("query", F.lit(r"[?&][^?&#]")).alias("parameters"),
+        *[key.alias(f"_{name}") for name, key in rate_keys().items()])
+    own, own_count = (F.col(own_label), 1) if own_label else (F.lit(0.0), 0)
+    for name, key in rate_keys().items():
+        sums = (labelled.groupBy(key.alias(f"_{name}"))
+                .agg(F.sum("blocked").alias("_sum"), F.count("*").alias("_count")))
+        rate = (F.col("_sum") - own + PRIOR_URLS * overall) / (F.col("_count") - own_count + PRIOR_URLS)
+        out = (out.join(small_enough_to_broadcast(sums), f"_{name}", "left")
+               .withColumn(name, F.coalesce(rate, overall)).drop("_sum", "_count"))
     return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(out)
 
 
@@ -126,7 +141,7 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, labelled: Data
         score = F.lit(seen[0] if seen else 0.0)
     else:
         trees = GBTClassifier(featuresCol="features", labelCol="blocked", maxIter=20, maxDepth=4, seed=1)
-        known = stored(pages.sparkSession, with_features(sample, labelled).select("features", "blocked"), "url-features")
+        known = stored(pages.sparkSession, with_features(sample, labelled, "blocked").select("features", "blocked"), "url-features")
         model = trees.fit(known)
         judged = model.transform(with_features(judged, labelled))
         score = vector_to_array("probability")[1]
