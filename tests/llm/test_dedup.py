@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from vialflow.llm import packing, simhash_dedup, suffix_dedup
-from vialflow.llm.exact_dedup import build_directory, drop_exact_duplicates, exact_duplicates
+from vialflow.llm import exact_dedup, packing, simhash_dedup, suffix_dedup
+from vialflow.llm.exact_dedup import build_directory, build_index, drop_exact_duplicates, exact_duplicates
 from vialflow.llm.sharding import assign_shards, fill_table
 
 DOCS = "doc_id long, text string, key string, print int"
@@ -45,6 +45,38 @@ def test_directory_splits_overfull_buckets(spark):
     assert sum(r["count"] for r in sizes) == 5000 and max(r["count"] for r in sizes) < 450 and len(sizes) > 12
 
 
+def test_texts_that_share_a_key_are_chained(spark, monkeypatch):
+    # Keys of one bit make nearly all texts collide.
+    monkeypatch.setattr(exact_dedup.F, "xxhash64", lambda *names: F.length(*names) % 2)
+    texts = ["aa", "bb", "a a", "c", "d", "c ", "", None]
+    docs = docs_of(spark, texts)
+    rows = {r["doc_id"]: r for r in exact_duplicates(spark, docs).collect()}
+    assert [rows[i]["keep_id"] for i in range(8)] == [2, 1, 2, 5, 4, 5, 6, 6]
+    assert [rows[i]["group_size"] for i in range(8)] == [2, 1, 2, 2, 1, 2, 2, 2]
+
+
+def test_exact_groups_equal_brute_force(spark, sf_small):
+    texts = given_texts(spark, sf_small)
+    texts += [f" {text}\n" for text in texts[:50] if text]
+    groups = {}
+    for i, text in enumerate(texts):
+        plain = "".join(c for c in text or "" if c not in " \t\n\v\f\r")
+        groups.setdefault(plain, []).append((-len(text or ""), i))
+    expected = {i: (min(rows)[1], len(rows), hashlib.sha256(plain.encode()).hexdigest())
+                for plain, rows in groups.items() for _, i in rows}
+    found = exact_duplicates(spark, docs_of(spark, texts), bucket_entries=20).collect()
+    assert {r["doc_id"]: (r["keep_id"], r["group_size"], r["text_sha256"]) for r in found} == expected
+    assert len(found) == len(texts)
+
+
+def test_one_task_owns_each_bucket(spark):
+    texts = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit(1).alias("chars"), F.col("id").cast("string").alias("plain"))
+    directory = build_directory(texts.select(F.xxhash64("plain").alias("key")), bucket_entries=200)
+    owners = build_index(texts, directory).withColumn("task", F.spark_partition_id()).groupBy("bucket").agg(
+        F.count_distinct("task").alias("tasks"), F.sum(F.size("chain")).alias("held")).collect()
+    assert len(owners) > 12 and {r["tasks"] for r in owners} == {1} and sum(r["held"] for r in owners) == 3000
+
+
 def test_near_duplicate_components_equal_brute_force(spark, sf_small):
     texts = [None, "", "one two", "One  TWO", *given_texts(spark, sf_small)]
     rows = {r["doc_id"]: r for r in simhash_dedup.simhash_components(spark, docs_of(spark, texts)).collect()}

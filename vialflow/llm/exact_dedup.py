@@ -1,10 +1,16 @@
-"""Exact deduplication of whole texts by grouping.
+"""Exact deduplication of whole texts through an extendible-hash index.
 
-Texts are equal when they are identical without ASCII white space. Their
-64-bit hashes are keys, and a directory of hash prefixes names the bucket of each
-key; an overfull bucket is split by one more bit. Rows are grouped by bucket, key
-and the text itself, so a hash collision never merges different texts. The bucket
-is a label: groups are dealt out by all three, not by bucket.
+Texts are equal when they are identical without ASCII white space. Their 64-bit
+hashes are keys.
+
+1. A directory maps the first bits of a key to a bucket, a range of keys. An
+   overfull bucket is split by one more bit, which doubles the directory.
+2. Copies are combined on their way to the index, by bucket, key and the bytes of the
+   text itself. A text with any number of copies arrives once from each task.
+3. One task owns each bucket. It chains the different texts that share a key and
+   writes the bucket's part of the index to the shared folder.
+4. Every row finds its bucket in the directory, its key in the bucket and its text
+   in the chain, so a hash collision never merges different texts.
 
 Defined results for odd input: a NULL text counts as empty; rows with a NULL id
 are counted; of rows that repeat the staying row's id all are marked as kept, and
@@ -18,7 +24,8 @@ from pyspark.sql import functions as F
 
 from vialflow.llm.components import stored, without_copies
 
-BUCKET_ENTRIES = 200_000
+# Different texts in a bucket before it is split. From 2^16 buckets on they grow evenly.
+BUCKET_ENTRIES = 1_000
 MAX_DEPTH = 16
 
 
@@ -50,6 +57,24 @@ def build_directory(keys: DataFrame, bucket_entries: int = BUCKET_ENTRIES) -> Da
             .select("cell", "place.depth", "place.bucket"))
 
 
+def in_buckets(rows: DataFrame, directory: DataFrame) -> DataFrame:
+    """``rows`` with the ``bucket`` of their ``key``. The directory has 2^16 rows at most."""
+    return rows.withColumn("cell", cell_of(F.col("key"))).join(F.broadcast(directory.select("cell", "bucket")), "cell")
+
+
+def build_index(texts: DataFrame, directory: DataFrame) -> DataFrame:
+    """For every ``bucket`` and ``key`` the ``chain`` of its different texts: their
+    ``digest``, the row that stays (``keep_id``) and how many rows have it."""
+    # Longest text first, then smallest id: ~id reverses the order of ids.
+    best = F.max(F.struct("chars", F.bitwise_not("doc_id").alias("reversed")))
+    different = (in_buckets(texts.withColumn("key", F.xxhash64("plain")), directory)
+                 .groupBy("bucket", "key", "plain").agg(best.alias("best"), F.count("*").alias("group_size")))
+    link = F.struct(F.unhex(F.sha2("plain", 256)).alias("digest"),
+                    F.bitwise_not("best.reversed").alias("keep_id"), "group_size")
+    return (different.select("bucket", "key", link.alias("link")).repartition("bucket")
+            .groupBy("bucket", "key").agg(F.collect_list("link").alias("chain")))
+
+
 def exact_duplicates(spark: SparkSession, docs: DataFrame,
                      bucket_entries: int = BUCKET_ENTRIES) -> DataFrame:
     """For every row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``keep_id``,
@@ -62,17 +87,12 @@ def exact_duplicates(spark: SparkSession, docs: DataFrame,
     rows = stored(spark, texts.select("doc_id", F.xxhash64("plain").alias("key"),
                                       F.unhex(F.sha2("plain", 256)).alias("digest")), "exact-rows")
     directory = stored(spark, build_directory(rows, bucket_entries), "exact-directory")
-    # Longest text first, then smallest id: ~id reverses the order of ids.
-    best = F.max(F.struct("chars", F.bitwise_not("doc_id").alias("reversed")))
-    owned = (texts.withColumn("key", F.xxhash64("plain")).withColumn("cell", cell_of(F.col("key")))
-             .join(F.broadcast(directory), "cell")        # at most 2^16 rows
-             .groupBy("bucket", "key", "plain").agg(best.alias("best"), F.count("*").alias("group_size")))
-    index = stored(spark, owned.select(
-        "bucket", "key", F.unhex(F.sha2("plain", 256)).alias("digest"),
-        F.bitwise_not("best.reversed").alias("keep_id"), "group_size"), "exact-index")
-    return rows.join(index, ["key", "digest"]).select(
-        "doc_id", "keep_id", "group_size",
-        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
+    index = stored(spark, build_index(texts, directory), "exact-index")
+    found = in_buckets(rows, directory).join(index, ["bucket", "key"]).withColumn(
+        "link", F.filter("chain", lambda link: link["digest"] == F.col("digest"))[0])
+    return found.select(
+        "doc_id", "link.keep_id", "link.group_size",
+        F.col("doc_id").eqNullSafe(F.col("link.keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"))
 
 
