@@ -18,7 +18,9 @@ such strings cover are removed.
 
 Copies that meet within one batch of rows are settled there, so text that very
 many documents share hardly travels. A gram with very many different blocks
-isn't sorted in one task: its windows are dealt out by their own hashes.
+isn't sorted in one task: its windows are compared one by one. The earliest of equal
+windows is an aggregate that starts before the shuffle, and a join marks the others,
+so copies of one window never have to meet in one task.
 
 Defined results for odd input: a NULL text counts as empty; texts under 100
 bytes have no repeats; rows that repeat an id are read as one document; rows
@@ -27,7 +29,6 @@ with a NULL id are neither searched nor cut; an empty table gives an empty resul
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -44,7 +45,7 @@ SPREAD = WINDOW - GRAM + 1                 # grams of one window
 # Bits of the set of repeated grams that every task gets: 8 for each gram, 2^30
 # (128 MB) at most. A full set lets more text through to the sort, never less.
 MIN_FILTER_BITS, MAX_FILTER_BITS = 20, 30
-# Different blocks from which a gram's windows are dealt out one by one.
+# Different blocks from which a gram's windows are compared one by one.
 HOT_BLOCKS = 6_000
 SORT_BYTES = 1 << 20
 MIX = [np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
@@ -266,19 +267,16 @@ def repeated_spans(spark: SparkSession, docs: DataFrame) -> DataFrame:
               .withColumnRenamed("doc_id", "wanted_id"))
 
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The texts of the wanted blocks; of hot grams each window by itself."""
+        """The texts of the wanted blocks; of hot grams each window by itself, without gram."""
         for batch in batches:
             rows = []
             for doc, text, found in zip(*(column.to_pylist() for column in batch.columns)):
                 for block in found:
                     start, end = block["start"], block["end"]
-                    if not block["hot"]:
+                    if block["hot"]:
+                        rows += [(None, doc, at, text[at:at + WINDOW]) for at in range(start, end - WINDOW + 1)]
+                    else:
                         rows.append((block["gram"], doc, start, text[start:end]))
-                        continue
-                    for at in range(start, end - WINDOW + 1):
-                        part = text[at:at + WINDOW]
-                        key = int.from_bytes(hashlib.blake2b(part, digest_size=7).digest())
-                        rows.append((key, doc, at, part))
             columns = list(zip(*rows)) or [[]] * 4
             types = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
@@ -305,11 +303,21 @@ def repeated_spans(spark: SparkSession, docs: DataFrame) -> DataFrame:
             yield as_spans(spans)
         yield as_spans(list(settle(waiting)))
 
-    parts = (docs.join(wanted, F.col("doc_id") == F.col("wanted_id")).select("doc_id", "text", "blocks")
-             .mapInArrow(take, "gram long, doc_id long, start long, part binary"))
-    sorted_out = (parts.repartition("gram").sortWithinPartitions("gram")
+    parts = stored(spark, docs.join(wanted, F.col("doc_id") == F.col("wanted_id")).select("doc_id", "text", "blocks")
+                   .mapInArrow(take, "gram long, doc_id long, start long, part binary"), "block-texts")
+    sorted_out = (parts.where("gram is not null").repartition("gram").sortWithinPartitions("gram")
                   .mapInArrow(sort, "doc_id long, start long, end long"))
-    return blocks.where("settled").select("doc_id", "start", "end").union(sorted_out)
+    return (blocks.where("settled").select("doc_id", "start", "end").union(sorted_out)
+            .union(later_copies(parts.where("gram is null"))))
+
+
+def later_copies(windows: DataFrame) -> DataFrame:
+    """``doc_id``, ``start`` and ``end`` of all ``windows`` (``doc_id``, ``start``,
+    ``part``) but the earliest of each group with equal bytes."""
+    place = F.struct("doc_id", "start")
+    earliest = windows.groupBy("part").agg(F.min(place).alias("earliest"))
+    return (windows.join(earliest, "part").where(place != F.col("earliest"))
+            .select("doc_id", "start", (F.col("start") + WINDOW).alias("end")))
 
 
 def as_spans(rows: list[tuple[int, int, int]]) -> pa.RecordBatch:
