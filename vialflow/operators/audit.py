@@ -53,15 +53,34 @@ def reconcile(landed: DataFrame, outcomes: DataFrame) -> DataFrame:
                         "dropped_rows", "silver_rows", "warned_rows")
 
 
+#: Stands for the hour of rows without an arrival time, which come first.
+NEVER = "0001-01-01 00:00:00"
+
+
 def record_changes(landed: DataFrame, spec: EntitySpec) -> DataFrame:
     """One row per value that differs between a copy of a record and the copy
-    that arrived before it. Rows with a NULL in the key identify no record."""
+    that arrived before it. Rows with a NULL in the key identify no record.
+
+    The copies of a record are numbered hour by hour. Each hour then gets the number of
+    copies before it and the last of them, so of a record that is sent again and again
+    a task sorts the copies of one hour at most.
+    """
     values = [c for c in spec.column_names if c not in spec.keys]
     order = [F.col(c).asc_nulls_first() for c in (LANDED_TS, LANDED_FILE, *values)]
-    copies = Window.partitionBy(*spec.keys).orderBy(*order)
-    known = landed.select(*spec.column_names, LANDED_TS, LANDED_FILE).dropna(subset=list(spec.keys))
-    numbered = known.select("*", F.row_number().over(copies).cast("bigint").alias("copy_no"),
-                            F.lag(F.struct(*values)).over(copies).alias("before"))
+    known = (landed.select(*spec.column_names, LANDED_TS, LANDED_FILE).dropna(subset=list(spec.keys))
+             .withColumn("_hour", F.coalesce(F.date_trunc("hour", LANDED_TS), F.lit(NEVER).cast("timestamp"))))
+    hour = [*spec.keys, "_hour"]
+    copies = Window.partitionBy(*hour).orderBy(*order)
+    hours = Window.partitionBy(*spec.keys).orderBy("_hour")
+    # Among an hour's copies the last in order is the greatest struct: NULL sorts first in both.
+    ended = (known.groupBy(*hour).agg(F.count("*").alias("held"), F.max(F.struct(LANDED_TS, LANDED_FILE, *values)).alias("last"))
+             .select(*hour, (F.sum("held").over(hours) - F.col("held")).alias("_earlier"),
+                     F.lag("last").over(hours).alias("_previous")))
+    previous = F.when(F.col("_previous").isNotNull(), F.struct(*[F.col(f"_previous.{c}").alias(c) for c in values]))
+    numbered = (known.withColumn("_number", F.row_number().over(copies))
+                .withColumn("_before", F.lag(F.struct(*values)).over(copies)).join(ended, hour)
+                .withColumn("copy_no", (F.col("_earlier") + F.col("_number")).cast("bigint"))
+                .withColumn("before", F.when(F.col("_number") > 1, F.col("_before")).otherwise(previous)))
     differing = F.array_compact(F.array(*[
         F.when(~F.col(c).eqNullSafe(F.col(f"before.{c}")), F.struct(
             F.lit(c).alias("column_name"), F.col(f"before.{c}").alias("old_value"), F.col(c).alias("new_value")))
