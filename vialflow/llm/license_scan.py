@@ -70,15 +70,11 @@ def with_bands(df: DataFrame) -> DataFrame:
 def find_short_notices(texts: DataFrame, templates: DataFrame) -> DataFrame:
     """Every place in ``words`` where a notice of fewer than five words stands, as in
     ``fitting_notices``."""
-    def marks(words: str) -> list[Column]:
-        return [F.when(F.col("at") + n <= F.size(words), hash_at(words, list(range(n)), n))
-                for n in range(1, SHINGLE_WORDS)]
-
     size = F.size("template_words")
-    known = (templates.where(size.between(1, SHINGLE_WORDS - 1)).withColumn("at", F.lit(0))
-             .select("license_id", "template_words", F.get(F.array(*marks("template_words")), size - 1).alias("mark")))
-    return (with_positions(texts, "words", 1).withColumn("mark", F.explode(F.array(*marks("words"))))
-            .join(small_enough_to_broadcast(known), "mark")
+    known = (templates.where(size.between(1, SHINGLE_WORDS - 1))
+             .select("license_id", "template_words", F.get("template_words", F.lit(0)).alias("first")))
+    return (with_positions(texts, "words", 1).withColumn("first", F.get("words", "at"))
+            .join(small_enough_to_broadcast(known), "first")
             .where(F.slice("words", F.col("at") + 1, size) == F.col("template_words"))
             .select("doc_id", "license_id", F.col("at").alias("first_word"), size.alias("fitting_words"),
                     F.lit(1.0).alias("containment"), (F.col("at") + size).alias("end_word")))

@@ -15,7 +15,8 @@ ROW_BYTES = 32
 
 # Scripts written without blanks between words; each of their letters is a word.
 UNSPACED = "".join(rf"\p{{Is{script}}}" for script in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
-WORD = rf"[{UNSPACED}&&\p{{L}}]|[\p{{L}}\p{{N}}&&[^{UNSPACED}]]+"
+# The script of a letter is slow to look up, so it's asked last. Texts are lower-case.
+WORD = rf"[a-z0-9[\p{{L}}\p{{N}}&&[^{UNSPACED}]]]+|[\p{{L}}&&[{UNSPACED}]]"
 
 
 def words_of(text: Column) -> Column:
