@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from vialflow.llm import words as word_columns
 from vialflow.llm.decontamination import drop_contaminated, find_leaks
 from vialflow.llm.license_scan import NOTICES, find_licenses
-from vialflow.llm.pii import KINDS, find_pii
+from vialflow.llm.pii import KINDS, SPAN, find_pii, known_matches
 from vialflow.llm.toxicity import fit_toxicity, score_toxicity, train_and_score
 from vialflow.llm.url_filter import judge_urls
 
@@ -122,6 +122,18 @@ def test_trees_add_loose_formats_that_they_never_saw(spark, sf_mid):
     assert found[:7] == [[] if kind is None else [kind] for kind in loose.values()][:7]
 
 
+def test_every_strict_match_takes_part_in_the_fit(spark):
+    # Invented addresses: 60,000 right ones and 20,000 with a part that is too large.
+    found = F.expr("concat('10.0.', if(id % 4 = 0, '300', '7'), '.1')")
+    span = F.struct(F.lit(0), F.lit(1), F.char_length(found), found, F.lit("host "), F.lit(True)).cast(SPAN)
+    spans = spark.range(80_000).select(F.col("id").alias("doc_id"), span.alias("span"), (F.col("id") % 4 != 0).alias("valid"))
+    known = known_matches(spans)
+    assert {r["label"]: r["n"] for r in known.groupBy("label").agg(F.sum("matches").alias("n")).collect()} == {
+        1.0: 60_000, 0.0: 20_000}
+    assert known.count() <= 4
+    assert 0.2 < known.where("held_out").agg(F.sum("matches")).first()[0] / 80_000 < 0.3
+
+
 def test_positions_of_many_matches_in_one_text(spark):
     text = " ".join(f"u{k}@h{k}.org" if k % 3 else f"é 10.0.{k % 300}.1" for k in range(20_000))
     row = find_pii(spark, docs_of(spark, [text])).first()
