@@ -25,6 +25,21 @@ def test_readers_keep_the_last_complete_version(spark, tmp_path):
                      (2, "a"): (3, 1, 1, True), (2, "b"): (3, 0, 0, True)}
 
 
+def test_both_versions_share_one_deduplication(spark, sf_small, monkeypatch):
+    from vialflow.jobs.history import versioned_export
+    from vialflow.plans import model
+    built = []
+    build = model.silver_from_bronze
+    monkeypatch.setattr(model, "silver_from_bronze", lambda bronze, spec: built.append(spec.name) or build(bronze, spec))
+    versioned_export(spark, sf_small)
+    assert len(built) == len(set(built)) == 7
+
+
+def test_rows_differ_if_a_value_moves_to_another_column(spark):
+    before, now = (spark.createDataFrame(rows, "a string, b string") for rows in ([("x", None)] * 3, [(None, "x"), ("x", None)]))
+    assert tuple(versions.compare_tables(before, now).first()) == (2, 1, 2)
+
+
 def test_versions_differ_by_what_an_exact_comparison_finds(spark, sf_small, tmp_path):
     from vialflow.jobs.history import versioned_export
     root = str(tmp_path / "export")

@@ -53,16 +53,18 @@ def read_version(spark: SparkSession, root: str, version: int | None = None) ->
 
 def compare_tables(before: DataFrame | None, now: DataFrame) -> DataFrame:
     """``row_count`` of ``now`` and the ``rows_added`` to and ``rows_removed`` from
-    ``before``, counted over whole rows with their repetitions. Equal rows of both
-    cancel out before the shuffle."""
-    signed = now.withColumn("_now", F.lit(1)).withColumn("_before", F.lit(0))
-    if before is not None:
-        # Columns that only one version has are NULL in the other.
-        signed = signed.unionByName(before.withColumn("_now", F.lit(0)).withColumn("_before", F.lit(1)),
-                                    allowMissingColumns=True)
+    ``before``, counted over whole rows with their repetitions. Without ``before``
+    every row is added. Rows travel as 128 bits of hash over all their values."""
+    if before is None:
+        return now.agg(F.count("*").alias("row_count"), F.count("*").alias("rows_added"), F.lit(0).cast("bigint").alias("rows_removed"))
+    # Columns that only one version has are NULL in the other.
+    signed = now.withColumn("_now", F.lit(1)).withColumn("_before", F.lit(0)).unionByName(
+        before.withColumn("_now", F.lit(0)).withColumn("_before", F.lit(1)), allowMissingColumns=True)
     columns = [F.col(f"`{c}`") for c in signed.columns if c not in ("_now", "_before")]
+    # A hash skips NULLs, so it also takes which values are NULL.
+    digest = [F.xxhash64(F.lit(seed), *columns, *[c.isNull() for c in columns]) for seed in ("first", "second")]
     change = F.col("now") - F.col("before")
-    return (signed.groupBy(*columns).agg(F.sum("_now").alias("now"), F.sum("_before").alias("before"))
+    return (signed.groupBy(*digest).agg(F.sum("_now").alias("now"), F.sum("_before").alias("before"))
             .agg(F.coalesce(F.sum("now"), F.lit(0)).alias("row_count"),
                  F.coalesce(F.sum(F.greatest(change, F.lit(0))), F.lit(0)).alias("rows_added"),
                  F.coalesce(F.sum(F.greatest(-change, F.lit(0))), F.lit(0)).alias("rows_removed")))
