@@ -55,38 +55,61 @@ def reconcile(landed: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 #: Stands for the hour of rows without an arrival time, which come first.
 NEVER = "0001-01-01 00:00:00"
+#: Records with more copies than this are numbered hour by hour, up to ``MOST_SENT`` records.
+MANY_COPIES = 1000
+MOST_SENT = 1000
 
 
-def record_changes(landed: DataFrame, spec: EntitySpec) -> DataFrame:
-    """One row per value that differs between a copy of a record and the copy
-    that arrived before it. Rows with a NULL in the key identify no record.
+def number_copies(known: DataFrame, keys: Sequence[str], values: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """``known`` with the ``copy_no`` of each copy of a record and the values ``before``
+    it. A task sorts all copies of a record."""
+    copies = Window.partitionBy(*keys).orderBy(*order)
+    return (known.withColumn("copy_no", F.row_number().over(copies).cast("bigint"))
+            .withColumn("before", F.lag(F.struct(*values)).over(copies)))
+
+
+def number_copies_hourly(known: DataFrame, keys: Sequence[str], values: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """What ``number_copies`` gives, for records that are sent again and again.
 
     The copies of a record are numbered hour by hour. Each hour then gets the number of
-    copies before it and the last of them, so of a record that is sent again and again
-    a task sorts the copies of one hour at most.
+    copies before it and the last of them, so a task sorts the copies of one hour at most.
     """
-    values = [c for c in spec.column_names if c not in spec.keys]
-    order = [F.col(c).asc_nulls_first() for c in (LANDED_TS, LANDED_FILE, *values)]
-    known = (landed.select(*spec.column_names, LANDED_TS, LANDED_FILE).dropna(subset=list(spec.keys))
-             .withColumn("_hour", F.coalesce(F.date_trunc("hour", LANDED_TS), F.lit(NEVER).cast("timestamp"))))
-    hour = [*spec.keys, "_hour"]
-    copies = Window.partitionBy(*hour).orderBy(*order)
-    hours = Window.partitionBy(*spec.keys).orderBy("_hour")
+    columns = known.columns
+    known = known.withColumn("_hour", F.coalesce(F.date_trunc("hour", LANDED_TS), F.lit(NEVER).cast("timestamp")))
+    hour = [*keys, "_hour"]
+    hours = Window.partitionBy(*keys).orderBy("_hour")
     # Among an hour's copies the last in order is the greatest struct: NULL sorts first in both.
     ended = (known.groupBy(*hour).agg(F.count("*").alias("held"), F.max(F.struct(LANDED_TS, LANDED_FILE, *values)).alias("last"))
              .select(*hour, (F.sum("held").over(hours) - F.col("held")).alias("_earlier"),
                      F.lag("last").over(hours).alias("_previous")))
     previous = F.when(F.col("_previous").isNotNull(), F.struct(*[F.col(f"_previous.{c}").alias(c) for c in values]))
-    numbered = (known.withColumn("_number", F.row_number().over(copies))
-                .withColumn("_before", F.lag(F.struct(*values)).over(copies)).join(ended, hour)
-                .withColumn("copy_no", (F.col("_earlier") + F.col("_number")).cast("bigint"))
-                .withColumn("before", F.when(F.col("_number") > 1, F.col("_before")).otherwise(previous)))
+    first = F.col("copy_no") == 1
+    return (number_copies(known, hour, values, order).join(ended, hour)
+            .select(*columns, (F.col("_earlier") + F.col("copy_no")).alias("copy_no"),
+                    F.when(first, previous).otherwise(F.col("before")).alias("before")))
+
+
+def record_changes(landed: DataFrame, spec: EntitySpec) -> DataFrame:
+    """One row per value that differs between a copy of a record and the copy
+    that arrived before it. Rows with a NULL in the key identify no record.
+
+    Most records have a few copies, which are numbered in one pass over the table. The
+    most repeated ones could be a large part of it and are numbered hour by hour.
+    """
+    keys = list(spec.keys)
+    values = [c for c in spec.column_names if c not in keys]
+    order = [F.col(c).asc_nulls_first() for c in (LANDED_TS, LANDED_FILE, *values)]
+    known = landed.select(*spec.column_names, LANDED_TS, LANDED_FILE).dropna(subset=keys)
+    repeated = F.broadcast(known.groupBy(*keys).agg(F.count("*").alias("copies")).where(F.col("copies") > MANY_COPIES)
+                           .orderBy(F.desc("copies"), *keys).limit(MOST_SENT).select(*keys))
+    numbered = number_copies(known.join(repeated, keys, "left_anti"), keys, values, order).unionByName(
+        number_copies_hourly(known.join(repeated, keys, "left_semi"), keys, values, order))
     differing = F.array_compact(F.array(*[
         F.when(~F.col(c).eqNullSafe(F.col(f"before.{c}")), F.struct(
             F.lit(c).alias("column_name"), F.col(f"before.{c}").alias("old_value"), F.col(c).alias("new_value")))
         for c in values]))
     return numbered.where("copy_no > 1").select(
-        F.lit(spec.name).alias("entity"), F.concat_ws("|", *spec.keys).alias("record_key"), "copy_no",
+        F.lit(spec.name).alias("entity"), F.concat_ws("|", *keys).alias("record_key"), "copy_no",
         F.inline(differing), F.col(LANDED_TS).alias("changed_ts"), F.col(LANDED_FILE).alias("source_file"),
         F.lit(spec.source_system).alias("source_system"))
 
