@@ -122,3 +122,12 @@ def test_dedup_reduces_a_hot_key_before_the_shuffle(spark):
     hot = first.filter(F.col("k") == "HOT").collect()
     assert [(r["arrival"], r["v"]) for r in hot] == [(0, 0)]
     assert first.count() == 20001
+
+
+def test_tasks_that_deduplicate_read_small_parts_unless_told_otherwise(spark):
+    from vialflow.session import READ_SIZE
+    free, told = spark.newSession(), spark.newSession()
+    told.conf.set(READ_SIZE, "64m")
+    for session in (free, told):
+        first_per_key(session.range(3).withColumn("v", F.lit("x")), ["id"], ["v"])
+    assert (free.conf.get(READ_SIZE), told.conf.get(READ_SIZE)) == ("16m", "64m")
