@@ -173,3 +173,16 @@ def test_endpoint_fetch_keeps_every_url_and_failures_as_rows(spark, tmp_path):
     assert sorted(r["doc"] for r in lines) == sorted(
         [f'{{"registry_id":"R{i}"}}' for i in range(12)]
         + [f'{{"registry_id":"R{i}b"}}' for i in range(12)])
+
+
+def test_the_data_dictionary_checks_the_tables_it_stored(spark, sf_small, monkeypatch):
+    checked = {}
+    run = publishing.run_suite
+
+    def watched(layers, log_path, run_ts=None, tables=None):
+        checked.update(tables or {})
+        return run(layers, log_path, run_ts, tables)
+
+    monkeypatch.setattr(publishing, "run_suite", watched)
+    publishing.gold_data_dictionary(spark, sf_small)
+    assert all("/gold-" in file for file in checked["fact_shipment"].inputFiles())

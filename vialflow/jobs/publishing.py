@@ -12,7 +12,7 @@ from ..plans.gold import GOLD_TABLES
 from ..plans.model import Layers
 from ..plans.refresh import build_gold
 from ..session import scratch_path
-from .quality import run_suite
+from .quality import check_inputs, run_suite
 
 
 def refuse_overlap(layers: Layers, root: str) -> None:
@@ -55,9 +55,9 @@ def gold_data_dictionary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every column of the gold tables and the check log with type, tag and
     missing values, read back from the named tables."""
     layers = Layers(spark, source_dir)
-    gold_tables(layers)
+    checked = check_inputs(layers.on_stored(gold_tables(layers)))
     log_path = scratch_path(spark, "dq-results")
-    run_suite(layers, log_path)
+    run_suite(layers, log_path, tables=checked)
     publish.register_table(spark, "dq_results", log_path, "Results of all table checks")
     return reduce(DataFrame.unionByName, [publish.describe_columns(spark, name)
                                           for name in (*GOLD_TABLES, "dq_results")])
