@@ -175,6 +175,15 @@ def test_endpoint_fetch_keeps_every_url_and_failures_as_rows(spark, tmp_path):
         + [f'{{"registry_id":"R{i}b"}}' for i in range(12)])
 
 
+def test_landed_files_have_a_limited_number_of_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "ROWS_PER_FILE", 10)
+    folder = str(tmp_path / "landed")
+    rows = spark.range(25).selectExpr("string(id) AS id").coalesce(1)
+    assert landing.write_csv_folder(rows, folder) == 25
+    assert len([f for f in os.listdir(folder) if f.endswith(".csv")]) == 3
+    assert multiset(landing.read_csv_text(spark, folder, ["id"])) == multiset(rows)
+
+
 def test_the_data_dictionary_checks_the_tables_it_stored(spark, sf_small, monkeypatch):
     checked = {}
     run = publishing.run_suite
