@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from vialflow.plans.entities import SHIPMENTS
 from vialflow.plans.refresh import register_bronze
+from vialflow.session import READ_SIZE
 from vialflow.streaming.bronze import (BronzeLocations, await_queries, ingest_landing,
                                        read_bronze, start_table_ingest)
 from vialflow.streaming.silver import (SilverLocations, conform_stream, read_rule_metrics,
@@ -194,3 +195,10 @@ def test_silver_batches_touch_only_their_own_keys(spark, tmp_path):
     # Only the key that no earlier batch held counts as new.
     metrics = spark.read.parquet(silver.metrics).where("batch = 1 and rule_name = 'valid_ids'").first()
     assert metrics["passed_rows"] + metrics["failed_rows"] == 1
+
+
+def test_tasks_that_ingest_landing_tables_read_small_parts(spark, tmp_path):
+    table, session = str(tmp_path / "shipments.parquet"), spark.newSession()
+    spark.createDataFrame(landed_rows(("a", ["S1"])), LANDED).write.parquet(table)
+    await_queries([start_table_ingest(session, SHIPMENTS, table, locations(str(tmp_path / "wh"))[0])])
+    assert session.conf.get(READ_SIZE) == "16m"

@@ -40,6 +40,7 @@ from pyspark.sql.types import (BinaryType, LongType, StringType, StructField,
 
 from ..operators.conform import align_columns
 from ..plans.entities import INGESTED_TS, LANDED_FILE, LANDED_TS, SOURCE_FILE, EntitySpec
+from ..session import read_in_small_parts
 from ..sources.landing import read_csv_text, read_headers, split_header
 from ..sources.tables import read_if_there
 
@@ -243,7 +244,11 @@ def start_table_ingest(spark: SparkSession, spec: EntitySpec, landing_table: str
                        locations: BronzeLocations):
     """Start the bronze stream of ``spec`` over the Parquet landing table at
     ``landing_table``: it appends every landed row not yet ingested, in new parts
-    as well as in replaced ones, and then stops. Returns the running query."""
+    as well as in replaced ones, and then stops. Returns the running query.
+
+    Each task writes what it reads as one file, which later readers may not be able
+    to split, so both are kept small."""
+    read_in_small_parts(spark)
     log_new_parts(spark, landing_table, locations.parts_log)
     files_log = locations.files_log
 
