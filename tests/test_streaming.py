@@ -202,3 +202,18 @@ def test_tasks_that_ingest_landing_tables_read_small_parts(spark, tmp_path):
     spark.createDataFrame(landed_rows(("a", ["S1"])), LANDED).write.parquet(table)
     await_queries([start_table_ingest(session, SHIPMENTS, table, locations(str(tmp_path / "wh"))[0])])
     assert session.conf.get(READ_SIZE) == "16m"
+
+
+def test_silver_batches_count_rules_while_they_write(spark, tmp_path, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("a batch may not fit into memory")
+
+    monkeypatch.setattr(type(spark.range(1)), "persist", refuse)
+    table = str(tmp_path / "shipments.parquet")
+    bronze, silver = locations(str(tmp_path / "wh"))
+    for files in ([("a", ["S1", "S1", "S2", None])], [("b", ["S1", None])]):     # the second brings no new key
+        spark.createDataFrame(landed_rows(*files), LANDED).write.mode("append").parquet(table)
+        await_queries([start_table_ingest(spark, SHIPMENTS, table, bronze)])
+        conform_stream(spark, SHIPMENTS, bronze, silver)
+    rows = spark.read.parquet(silver.metrics).where("rule_name = 'valid_ids'").orderBy("batch").collect()
+    assert [(r["batch"], r["passed_rows"] + r["failed_rows"]) for r in rows] == [(0, 3), (1, 0)]
